@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     """Label every node with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``; ``nodes`` (column ``node``)
-    adds isolated nodes.  Returns ``(node, root)``.
+    adds isolated nodes.  Returns ``(node, root)`` for every edge end and
+    every extra node.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -76,7 +77,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     if nodes is None:
         return labels
     all_nodes = nodes.select("node").where(F.col("node").isNotNull()).distinct()
-    return all_nodes.join(labels, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+    return all_nodes.join(labels, "node", "full").select("node", F.coalesce("root", "node").alias("root"))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:

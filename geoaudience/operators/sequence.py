@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoaudience.operators.joins import join_null_safe
 from geoaudience.session import ensure_checkpoint_dir
 
 
@@ -36,19 +35,22 @@ def number_within(
     """Add ``out`` = ``row_number()`` over ``partition by keys order by order``.
 
     ``bucket`` must be non-NULL and non-decreasing along ``order`` within a key.
+    Keys are compared as one struct, so NULL keys group together and the
+    numbering window and the offset join share one hash partitioning: the
+    rows are shuffled once, and only the small per-bucket counts move again.
     """
-    bucketed = df.withColumn("__bucket", bucket)
-    local = bucketed.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(*keys, "__bucket").orderBy(*order))
-    )
-    sizes = local.groupBy(*keys, "__bucket").agg(F.max("__local").alias("__size"))
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    keyed = df.withColumn("__grp", F.struct(*keys)).withColumn("__bucket", bucket)
+    sizes = keyed.groupBy("__grp", "__bucket").agg(F.count(F.lit(1)).alias("__size"))
+    before = Window.partitionBy("__grp").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        *keys, "__bucket", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset")
+        "__grp", "__bucket", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset")
+    )
+    local = keyed.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("__grp", "__bucket").orderBy(*order))
     )
-    numbered = join_null_safe(local, offsets, [*keys, "__bucket"])
+    numbered = local.join(offsets, ["__grp", "__bucket"])
     return numbered.withColumn(out, (F.col("__offset") + F.col("__local")).cast("int")).drop(
-        "__bucket", "__local", "__offset"
+        "__grp", "__bucket", "__local", "__offset"
     )
 
 
