@@ -12,13 +12,16 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
-
-    Above ``max_rows`` the frame is returned unchanged, so the join falls back
-    to a shuffle join (with adaptive skew handling).  Use this for derived
-    tables whose size the optimizer cannot estimate, such as exploded covers.
+    """Broadcast ``df`` only after counting it; above ``max_rows`` force a shuffle join.
+
+    Use this for derived tables whose size the optimizer underestimates,
+    such as exploded covers: Spark sizes an ``explode`` like its input, so
+    without the check a cover hundreds of times larger than its source
+    could be broadcast.  The sort-merge fallback keeps adaptive skew handling.
+    Inputs whose size Spark measures correctly (scans, or aggregations that
+    adaptive execution sizes at run time) should use a plain join instead.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
 
@@ -48,7 +47,7 @@ def active_campaigns(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def daily_impressions(impressions: DataFrame, campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Impressions, distinct devices and mobile/desktop counts per active campaign and day."""
     active = active_campaigns(campaigns, as_of).select("campaign_id")
-    kept = impressions.join(broadcast_if_small(active), "campaign_id", "left_semi")
+    kept = impressions.join(active, "campaign_id", "left_semi")
     return impression_counts(kept)
 
 

@@ -17,7 +17,6 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from geoaudience.functions import geo
 from geoaudience.functions.text import differs_blank_as_null, greatest_strict
 from geoaudience.operators.geofence import expand_to_cells
-from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.catalog import add_column_if_missing, create_table_as, truncate_reload
 from geoaudience.sources.tables import read_table
@@ -116,7 +115,7 @@ def cell_map_distance_audit(cell_map: DataFrame, points: DataFrame) -> DataFrame
         F.col("location_id").alias("__point"), F.col("lat").alias("__lat"), F.col("lon").alias("__lon"),
         F.lit(True).alias("__exists"),
     )
-    joined = cell_map.join(broadcast_if_small(pts), cell_map["point_id"] == pts["__point"], "left")
+    joined = cell_map.join(pts, cell_map["point_id"] == pts["__point"], "left")
     center = geo.cell_center(F.col("grid_cell_id"))
     has_coords = F.col("__lat").isNotNull() & F.col("__lon").isNotNull()
     recomputed = F.when(has_coords, geo.haversine_m("__lat", "__lon", center["lat"], center["lon"]))

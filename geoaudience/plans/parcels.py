@@ -48,11 +48,13 @@ def resolve_cells(
     ``cells`` has grid_cell_id, center_lat and center_lon.  Cells without a
     parcel in range produce no row.
     """
-    coverage = expand_to_cells(
-        parcels.where(F.col("parcel_id").isNotNull()).select("parcel_id", "lat", "lon"),
-        radius_m=radius_m,
-        accuracy=coarse_accuracy,
-    ).select(F.col("grid_cell_id").alias("coarse_id"), "parcel_id", "lat", "lon")
+    coverage = broadcast_if_small(
+        expand_to_cells(
+            parcels.where(F.col("parcel_id").isNotNull()).select("parcel_id", "lat", "lon"),
+            radius_m=radius_m,
+            accuracy=coarse_accuracy,
+        ).select(F.col("grid_cell_id").alias("coarse_id"), "parcel_id", "lat", "lon")
+    )
     probes = cells.withColumn(
         "coarse_id", geo.cell_id(F.col("center_lat"), F.col("center_lon"), coarse_accuracy)
     )
@@ -77,7 +79,9 @@ def _resolved_signals(signals: DataFrame, parcels: DataFrame, source_type: str =
     primary = signals.where(
         (F.col("source_type") == source_type) & F.col("grid_cell_id").isNotNull()
     ).select("device_id", "observation_ts", "observation_date", "grid_cell_id")
-    return primary.join(broadcast_if_small(resolution), "grid_cell_id")
+    # The resolution ends in an aggregation, so adaptive execution measures it
+    # and broadcasts it at run time when it is small.
+    return primary.join(resolution, "grid_cell_id")
 
 
 def signal_parcel_resolution(signals: DataFrame, parcels: DataFrame) -> DataFrame:
