@@ -11,6 +11,8 @@ is ever formed.  The nearest candidate per cell is an aggregation (``min`` of
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,9 +135,14 @@ SIGNAL_TABLE_DDL = (
 SIGNAL_TABLE_NAME = "device_observations"
 
 
-def register_observation_table(spark: SparkSession, location: str, name: str = SIGNAL_TABLE_NAME) -> DataFrame:
+def observation_table_name(location: str, prefix: str = SIGNAL_TABLE_NAME) -> str:
+    """A catalog name tied to one file location, so two locations never share a declaration."""
+    return f"{prefix}_{hashlib.sha1(location.encode('utf-8')).hexdigest()[:10]}"
+
+
+def register_observation_table(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
     """Declare the signal table over existing Parquet files (no-op if it exists)."""
-    return external_table(spark, name, SIGNAL_TABLE_DDL, location)
+    return external_table(spark, name or observation_table_name(location), SIGNAL_TABLE_DDL, location)
 
 
 # ---------------------------------------------------------------------------
