@@ -252,6 +252,26 @@ def device_dwell(signals: DataFrame, cover: DataFrame) -> DataFrame:
     )
 
 
+def visit_frequency(
+    signals: DataFrame,
+    cover: DataFrame,
+    start=DEFAULT_START,
+    end=DEFAULT_END,
+) -> DataFrame:
+    """Distinct visit days and matches per device and covered location in the window.
+
+    The basis of frequency caps: how often each device came back to a store.
+    Matches without a time are ignored.
+    """
+    matches = join_cover(visit_signals(signals, start, end), cover).where(F.col("observation_ts").isNotNull())
+    return matches.groupBy("device_id", "location_id").agg(
+        F.count_distinct(F.to_date("observation_ts")).alias("visit_days"),
+        F.count(F.lit(1)).alias("signals"),
+        F.min("observation_ts").alias("first_visit"),
+        F.max("observation_ts").alias("last_visit"),
+    )
+
+
 def campaign_delivery(
     locations: DataFrame,
     signals: DataFrame,
@@ -325,6 +345,11 @@ def run_device_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_dwell(signals, geofence_cover(locations))
 
 
+def run_visit_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
+    return visit_frequency(signals, geofence_cover(locations))
+
+
 def run_campaign_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals, segments = _tables(
         spark, tables_dir, "target_locations", "device_signals", "device_segments"

@@ -135,3 +135,11 @@ SELECT device_id, location_id, CAST(observation_ts AS DATE) AS visit_date,
 FROM ({_MATCHES_BODY}) WHERE observation_ts IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+# Distinct visit days and matches per device and location in the March window.
+VISIT_FREQUENCY_SQL = f"""
+SELECT device_id, location_id, count(DISTINCT CAST(observation_ts AS DATE)) AS visit_days,
+       count(*) AS signals, min(observation_ts) AS first_visit, max(observation_ts) AS last_visit
+FROM ({_MATCHES_BODY} AND {_WINDOW}) WHERE observation_ts IS NOT NULL
+GROUP BY device_id, location_id
+"""

@@ -127,6 +127,33 @@ def device_households(signals: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+# Evidence a device needs before it counts as a member of a household audience.
+MIN_MEMBER_SIGNALS = 2
+MIN_MEMBER_DAYS = 1
+
+
+def household_audience(
+    signals: DataFrame,
+    parcels: DataFrame,
+    min_signals: int = MIN_MEMBER_SIGNALS,
+    min_days: int = MIN_MEMBER_DAYS,
+) -> DataFrame:
+    """Households reached through their devices, for household-level targeting.
+
+    A device counts for a household when at least ``min_signals`` of its
+    signals on at least ``min_days`` distinct days resolve to the household's
+    parcels.  One row per household with at least one such device.
+    """
+    members = device_households(signals, parcels).where(
+        (F.col("signals") >= min_signals) & (F.col("days") >= min_days)
+    )
+    return members.groupBy("household_id").agg(
+        F.count(F.lit(1)).alias("devices"),
+        F.sum("signals").cast("long").alias("signals"),
+        F.max("days").alias("max_device_days"),
+    )
+
+
 # Declared schema of the signal table when it is registered in the catalog.
 SIGNAL_TABLE_DDL = (
     "device_id STRING, observation_ts TIMESTAMP_NTZ, observation_date DATE, grid_cell_id BIGINT, "
@@ -174,6 +201,10 @@ def run_device_households(spark: SparkSession, tables_dir: str) -> DataFrame:
     return device_households(*_inputs(spark, tables_dir))
 
 
+def run_household_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return household_audience(*_inputs(spark, tables_dir))
+
+
 def run_register_observation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     location = table_path(tables_dir, "device_signals")
     register_observation_table(spark, location)

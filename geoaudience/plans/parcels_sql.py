@@ -54,3 +54,10 @@ GROUP BY 1, 2
 
 # The signal table read through the catalog.
 REGISTER_OBSERVATION_TABLE_SQL = "SELECT * FROM device_signals"
+
+# Households with at least one device of two or more resolved signals.
+HOUSEHOLD_AUDIENCE_SQL = f"""
+SELECT household_id, count(*) AS devices, CAST(sum(signals) AS BIGINT) AS signals, max(days) AS max_device_days
+FROM ({DEVICE_HOUSEHOLDS_SQL}) WHERE signals >= 2 AND days >= 1
+GROUP BY household_id
+"""
