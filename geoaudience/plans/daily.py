@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoaudience.plans.signals import _cell_stats
+from geoaudience.plans.signals import cell_stats
 from geoaudience.session import ensure_checkpoint_dir, new_run_dir
 from geoaudience.sources.files import overwrite_partitions, path_exists, touch
 from geoaudience.sources.tables import read_table
@@ -54,7 +54,7 @@ def daily_partition_run(
     if not force and path_exists(spark, f"{folder}/_SUCCESS"):
         return False
     day = signals.where(F.col(date_column) == _day(run_date))
-    stats = _cell_stats(day, "grid_cell_id").select(*DAY_STATS_COLUMNS)
+    stats = cell_stats(day, "grid_cell_id").select(*DAY_STATS_COLUMNS)
     stats.orderBy("grid_cell_id").write.mode("overwrite").parquet(folder)
     touch(spark, f"{folder}/_SUCCESS")
     return True
@@ -83,9 +83,13 @@ def daily_backfill(signals: DataFrame, output_root: str, date_column: str = "obs
     if not pending:
         return []
     rows = signals.where(F.col(date_column).isin([_day(d) for d in pending]))
-    stats = _cell_stats(rows, F.col(date_column).alias("dt"), "grid_cell_id")
+    stats = cell_stats(rows, F.col(date_column).alias("dt"), "grid_cell_id")
+    # Range partitioning keeps each day's files few and sorted by cell without
+    # putting a whole day into one task.
     overwrite_partitions(
-        stats.repartition("dt").sortWithinPartitions("dt", "grid_cell_id"), output_root, "dt"
+        stats.repartitionByRange("dt", "grid_cell_id").sortWithinPartitions("dt", "grid_cell_id"),
+        output_root,
+        "dt",
     )
     for d in pending:
         touch(spark, f"{day_folder(output_root, d)}/_SUCCESS")

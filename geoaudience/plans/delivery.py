@@ -287,9 +287,15 @@ def campaign_delivery(
     steps read the written tables, which cuts the lineage.
     """
     spark = locations.sparkSession
-    write_clustered(geofence_cover(locations), f"{out_dir}/cover", "grid_cell_id")
+    write_clustered(geofence_cover(locations), f"{out_dir}/cover", "grid_cell_id", "location_id")
     cover = spark.read.parquet(f"{out_dir}/cover")
-    write_clustered(match_signals(signals, cover, start, end), f"{out_dir}/matches", "device_id")
+    write_clustered(
+        match_signals(signals, cover, start, end),
+        f"{out_dir}/matches",
+        "device_id",
+        "location_id",
+        "visit_sequence",
+    )
     matches = spark.read.parquet(f"{out_dir}/matches")
     visits = matches.where(F.col("visit_sequence") == 1).drop("visit_sequence")
     replace_table(campaign_audience(visits, segments), f"{out_dir}/audience")

@@ -75,7 +75,8 @@ def daily_observation_counts(
     empty = spark.createDataFrame([], schema_of(TRANSFER_FIELDS))
     create_table_as(empty, table_name, table_location, replace=True)
     accepted, _rejected = load_delimited(spark, stage, TRANSFER_FIELDS)
-    accepted.repartitionByRange("device_id").sortWithinPartitions("device_id").write.insertInto(table_name)
+    clustered = ["device_id", "campaign_id", "event_date", "metadata"]
+    accepted.repartitionByRange(*clustered).sortWithinPartitions(*clustered).write.insertInto(table_name)
     delete_own_output(spark, stage)
     return spark.table(table_name)
 

@@ -16,14 +16,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def write_clustered(df: DataFrame, path: str, key: str, mode: str = "overwrite") -> None:
+def write_clustered(df: DataFrame, path: str, key: str, *tie_breakers: str, mode: str = "overwrite") -> None:
     """Write Parquet with close ``key`` values stored together (``CLUSTER BY``).
 
-    Range partitioning by the key plus a sort inside each file gives tight
-    per-file and per-row-group min/max statistics, so later filters and joins
-    on the key skip most of the data.  The rows are unchanged.
+    Range partitioning plus a sort inside each file gives tight per-file and
+    per-row-group min/max statistics, so later filters and joins on the key
+    skip most of the data.  ``tie_breakers`` extend the range key so that one
+    key holding a large share of the rows is split over several files instead
+    of one task.  The rows are unchanged.
     """
-    df.repartitionByRange(F.col(key)).sortWithinPartitions(key).write.mode(mode).parquet(path)
+    cols = [key, *tie_breakers]
+    df.repartitionByRange(*[F.col(c) for c in cols]).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
