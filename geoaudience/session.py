@@ -21,6 +21,8 @@ _PACKAGE_FOLDER = "geoaudience"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one only in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:

@@ -149,7 +149,7 @@ def start_quarantine(
     signals: DataFrame, clean_out: str, quarantine_out: str, checkpoint_root: str, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Two exactly-once file sinks: deduplicated usable rows, and unusable rows with a reason."""
-    reasoned = signals.withColumn("reason", quarantine_reason(signals))
+    reasoned = signals.withColumn("reason", quarantine_reason())
     clean = reasoned.where(F.col("reason").isNull()).select(*SIGNAL_COLUMNS).dropDuplicates()
     bad = reasoned.where(F.col("reason").isNotNull())
     return [
