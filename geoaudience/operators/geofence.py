@@ -5,8 +5,8 @@ within the radius.  The search box is derived per row from the latitude, so
 circles are never clipped at high latitudes; the box is generated with two
 ``explode(sequence(...))`` calls and trimmed to a disc by an exact
 point-to-rectangle distance.  Everything stays in native expressions, and the
-fan-out (a few hundred cells per point) happens before any shuffle, so the
-expanded table is produced in parallel with the scan of the points.
+fan-out (a few hundred cells per point) happens after the points are spread
+over the cluster, so the expanded table is produced in parallel.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ def expand_to_cells(
     else:
         n_lat = n_lon = F.lit(int(half_width))
     valid = points.where(plat.isNotNull() & plon.isNotNull() & ~F.isnan(plat) & ~F.isnan(plon))
+    # Points are few and their expansion is hundreds of times larger: spread
+    # the points over every core first so the fan-out and its trigonometry run
+    # in parallel even when the point table is a single small file.
+    valid = valid.repartition(points.sparkSession.sparkContext.defaultParallelism)
     boxed = (
         valid.withColumn("offset_lat", F.explode(F.sequence(-n_lat, n_lat)))
         .withColumn("offset_lon", F.explode(F.sequence(-n_lon, n_lon)))
