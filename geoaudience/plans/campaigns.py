@@ -8,6 +8,8 @@ in the suppression list suppress nobody.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,6 +225,37 @@ def weekly_validation(segments: DataFrame, week_start=DEFAULT_WEEK) -> DataFrame
     return summary.select("total_records", "seg_a", "seg_b", "seg_c", message.alias("message"))
 
 
+# The weekly summary as parameterized SQL over a registered table or view.
+WEEKLY_VALIDATION_STATEMENT = """
+SELECT count(1) AS total_records,
+       count(DISTINCT CASE WHEN segment = 'segment_a' THEN device_id END) AS seg_a,
+       count(DISTINCT CASE WHEN segment = 'segment_b' THEN device_id END) AS seg_b,
+       count(DISTINCT CASE WHEN segment = 'segment_c' THEN device_id END) AS seg_c
+FROM IDENTIFIER(:segments_table)
+WHERE week_start = :week_start
+"""
+
+
+def weekly_validation_sql(spark: SparkSession, segments_table: str, week_start=DEFAULT_WEEK) -> DataFrame:
+    """:func:`weekly_validation` for SQL users: the week and table are bound parameters.
+
+    Binding keeps the statement text fixed, so it is parsed once and cannot be
+    altered by the values passed in.
+    """
+    counts = spark.sql(
+        WEEKLY_VALIDATION_STATEMENT,
+        args={"segments_table": segments_table, "week_start": _date_value(week_start)},
+    )
+    message = F.format_string(
+        "Records: %d; seg_a: %d; seg_b: %d; seg_c: %d", "total_records", "seg_a", "seg_b", "seg_c"
+    )
+    return counts.select("total_records", "seg_a", "seg_b", "seg_c", message.alias("message"))
+
+
+def _date_value(d) -> dt.date:
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
+
+
 # ---------------------------------------------------------------------------
 # Runners
 

@@ -270,3 +270,11 @@ def test_resolve_location_equals_brute_force(spark, sf0001):
     )
     want = {r["grid_cell_id"]: (r["b"]["parcel_id"], r["b"]["d"]) for r in brute}
     assert got == want
+
+
+def test_weekly_validation_with_bound_parameters_matches(spark, sf001):
+    segs = spark.read.parquet(f"{sf001}/device_segments.parquet")
+    segs.createOrReplaceTempView("segments_for_bound_test")
+    bound = campaigns.weekly_validation_sql(spark, "segments_for_bound_test", "2024-03-11").collect()
+    plain = campaigns.weekly_validation(segs, "2024-03-11").collect()
+    assert bound == plain
