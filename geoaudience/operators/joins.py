@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-safe key joins."""
+"""Join helper: a broadcast that is decided by a measured size."""
 
 from __future__ import annotations
 
@@ -22,16 +22,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     adaptive execution sizes at run time) should use a plain join instead.
     """
     return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL; keeps the left key columns."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])

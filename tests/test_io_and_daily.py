@@ -205,3 +205,24 @@ def test_event_day_merge_replaces_a_partly_merged_day(spark):
     daily.merge_arrival_days(signals, root, [dt.date(2024, 3, 15)])
     row = daily.read_event_stats(spark, root).where(F.col("grid_cell_id") == 1).first()
     assert row["total_signals"] == 2
+
+
+def test_scan_date_partition_reads_one_day(spark):
+    from geoaudience.sources.files import scan_date_partition
+
+    out = _scratch()
+    daily.daily_backfill(_signals(spark), out)
+    day = scan_date_partition(spark, out, "2024-03-16")
+    assert sorted(r["grid_cell_id"] for r in day.collect()) == [1, 2]
+
+
+def test_insert_by_position_binds_columns_by_order(spark):
+    target = spark.createDataFrame([], "device_id string, record_count int")
+    name = "positional_insert_test"
+    catalog.create_table_as(target, name, f"{_scratch()}/t")
+    rows = spark.createDataFrame([("d1", 3)], "x string, y int")
+    catalog.insert_by_position(rows, name)
+    catalog.insert_by_position(rows, name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("d1", 3), ("d1", 3)]
+    got = catalog.truncate_reload(spark.createDataFrame([("d2", 7)], "a string, b long"), name)
+    assert [tuple(r) for r in got.collect()] == [("d2", 7)]
