@@ -47,3 +47,31 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{checkpoint_root(spark)}/{_PACKAGE_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings recommended for the jobs on a large cluster (tens of TB of
+# signals, hundreds to thousands of executors).  The library never applies them
+# itself -- the caller owns the session -- but every job is designed around them.
+SCALE_CONF = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed
+    # ones (hot devices, hot cells), and turn joins into broadcasts when a
+    # side turns out small after an aggregation.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # Start with enough shuffle partitions for the largest stage (about
+    # 256 MB each); adaptive execution merges them for smaller stages.
+    "spark.sql.shuffle.partitions": "20000",
+    # Larger scan splits keep the task count of a 100 TB scan manageable.
+    "spark.sql.files.maxPartitionBytes": "512m",
+    # Static broadcasts only for inputs Spark can size from files; exploded
+    # covers are counted before they are broadcast (operators.joins).
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "128m",
+    # Streaming state for exact distinct devices lives off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
