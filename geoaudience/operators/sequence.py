@@ -38,6 +38,9 @@ def number_within(
     Keys are compared as one struct, so NULL keys group together and the
     numbering window and the offset join share one hash partitioning: the
     rows are shuffled once, and only the small per-bucket counts move again.
+    The input is evaluated twice -- once, narrowly, for the per-bucket counts
+    (partially aggregated before their shuffle) and once for the numbering --
+    which costs a column-pruned rescan instead of caching the rows.
     """
     keyed = df.withColumn("__grp", F.struct(*keys)).withColumn("__bucket", bucket)
     sizes = keyed.groupBy("__grp", "__bucket").agg(F.count(F.lit(1)).alias("__size"))

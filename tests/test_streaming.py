@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
+from geoaudience.plans import delivery
 from geoaudience.plans import signals as signal_jobs
 from geoaudience.streaming import jobs
 from geoaudience.streaming.sinks import read_latest
@@ -43,3 +47,34 @@ def test_cell_stats_and_quarantine_survive_a_restart(spark, sf0001):
     assert _rows(clean) == _rows(want_clean)
     bad = spark.read.parquet(f"{root}/bad")
     assert bad.count() == want_bad.count()
+
+
+def test_first_visit_is_corrected_when_an_earlier_signal_arrives(spark):
+    locations = spark.createDataFrame(
+        [(1, 1, 10, 40.7, -74.0, 0, "Store", "S1", "1 Main St", None, "ny", "NY", "10001", "East")],
+        "location_id long, region_id long, list_id long, lat double, lon double, status int, "
+        "location_name string, store_code string, address_1 string, address_2 string, city string, "
+        "state string, zip string, region_name string",
+    )
+    cover = delivery.geofence_cover(locations)
+    cell = cover.orderBy("grid_cell_id").first()["grid_cell_id"]
+    schema = (
+        "device_id string, observation_ts timestamp_ntz, observation_date date, grid_cell_id long, "
+        "source_type string, ip_address string, campaign_id long"
+    )
+    root = tempfile.mkdtemp(prefix="geoaudience-visits-")
+    late = (("d1", dt.datetime(2024, 3, 9, 12, 0), dt.date(2024, 3, 9), cell, "primary", None, None),)
+    early = (("d1", dt.datetime(2024, 3, 2, 8, 0), dt.date(2024, 3, 9), cell, "primary", None, None),)
+    spark.createDataFrame(late, schema).write.parquet(f"{root}/in/a")
+    stream_schema = spark.createDataFrame(late, schema).schema
+
+    def run():
+        stream = jobs.file_stream(spark, f"{root}/in/*/*.parquet", stream_schema, files_per_batch=1)
+        jobs.start_first_visits(stream, cover, f"{root}/out", f"{root}/ck").awaitTermination()
+        return read_latest(spark, f"{root}/out", jobs.VISIT_KEYS, delivery.MATCH_COLUMNS)
+
+    assert run().first()["observation_ts"] == dt.datetime(2024, 3, 9, 12, 0)
+    spark.createDataFrame(early, schema).write.parquet(f"{root}/in/b")
+    current = run()
+    assert current.count() == 1
+    assert current.where(F.col("device_id") == "d1").first()["observation_ts"] == dt.datetime(2024, 3, 2, 8, 0)
