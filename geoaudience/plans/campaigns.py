@@ -20,7 +20,7 @@ from geoaudience.sources.tables import read_table
 ACTIVE_STATUS = "active"
 # Segment whose members are never credited with a visit.
 SUPPRESSED_SEGMENT = "suppressed"
-# Default report date.
+# Report date used by the run_* helpers; the job functions default to today.
 DEFAULT_AS_OF = "2024-04-15"
 
 REPORT_COLUMNS = [
@@ -36,17 +36,18 @@ REPORT_COLUMNS = [
 
 
 def _date(d) -> F.Column:
-    return F.lit(str(d)).cast("date")
+    """A date literal, or the current date when ``d`` is None."""
+    return F.current_date() if d is None else F.lit(str(d)).cast("date")
 
 
-def active_campaigns(campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Campaigns with status exactly 'active' that started on or before ``as_of``."""
+def active_campaigns(campaigns: DataFrame, as_of=None) -> DataFrame:
+    """Campaigns with status exactly 'active' that started on or before ``as_of`` (default today)."""
     return campaigns.where(
         (F.col("status") == ACTIVE_STATUS) & (F.col("start_date") <= _date(as_of))
     ).select("campaign_id", "campaign_name", "start_date", "end_date")
 
 
-def daily_impressions(impressions: DataFrame, campaigns: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def daily_impressions(impressions: DataFrame, campaigns: DataFrame, as_of=None) -> DataFrame:
     """Impressions, distinct devices and mobile/desktop counts per active campaign and day."""
     active = active_campaigns(campaigns, as_of).select("campaign_id")
     kept = impressions.join(active, "campaign_id", "left_semi")
@@ -85,7 +86,7 @@ def campaign_performance(
     impressions: DataFrame,
     store_visits: DataFrame,
     segments: DataFrame,
-    as_of=DEFAULT_AS_OF,
+    as_of=None,
 ) -> DataFrame:
     """One row per active campaign: summed daily metrics, attributed visits, report date.
 
@@ -262,7 +263,7 @@ def _date_value(d) -> dt.date:
 
 def run_daily_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_impressions(
-        read_table(spark, tables_dir, "impressions"), read_table(spark, tables_dir, "campaigns")
+        read_table(spark, tables_dir, "impressions"), read_table(spark, tables_dir, "campaigns"), DEFAULT_AS_OF
     )
 
 
