@@ -78,3 +78,16 @@ def test_first_visit_is_corrected_when_an_earlier_signal_arrives(spark):
     current = run()
     assert current.count() == 1
     assert current.where(F.col("device_id") == "d1").first()["observation_ts"] == dt.datetime(2024, 3, 2, 8, 0)
+
+
+def test_compacting_the_update_log_keeps_the_current_values(spark, sf0001):
+    from geoaudience.streaming.sinks import compact
+
+    root = tempfile.mkdtemp(prefix="geoaudience-compact-")
+    signals = _split_into_files(spark, sf0001, f"{root}/staged", 2)
+    stream = jobs.file_stream(spark, f"{root}/staged/*/*.parquet", signals.schema, files_per_batch=1)
+    jobs.start_cell_stats(stream, f"{root}/log", f"{root}/ck").awaitTermination()
+    before = read_latest(spark, f"{root}/log", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
+    compact(spark, f"{root}/log", f"{root}/compacted", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
+    after = read_latest(spark, f"{root}/compacted", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
+    assert _rows(before) == _rows(after) == _rows(signal_jobs.daily_cell_stats(signals))
