@@ -33,14 +33,14 @@ def test_cell_stats_and_quarantine_survive_a_restart(spark, sf0001):
 
     def run(paths_glob):
         stream = jobs.file_stream(spark, paths_glob, schema, files_per_batch=1)
-        jobs.start_cell_stats(stream, f"{root}/cells", f"{root}/ck_cells").awaitTermination()
+        jobs.await_all(jobs.start_cell_stats(stream, f"{root}/cells", f"{root}/ck_cells"))
         for q in jobs.start_quarantine(stream, f"{root}/clean", f"{root}/bad", f"{root}/ck_q"):
             q.awaitTermination()
 
     run(f"{root}/staged/part[01]/*.parquet")
     run(f"{root}/staged/part[012]/*.parquet")
 
-    cells = read_latest(spark, f"{root}/cells", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
+    cells = jobs.read_cell_stats(spark, f"{root}/cells")
     assert _rows(cells) == _rows(signal_jobs.daily_cell_stats(signals))
     clean = spark.read.parquet(f"{root}/clean").select(*signal_jobs.SIGNAL_COLUMNS)
     want_clean, want_bad = signal_jobs.split_clean_quarantine(signals)
@@ -86,8 +86,10 @@ def test_compacting_the_update_log_keeps_the_current_values(spark, sf0001):
     root = tempfile.mkdtemp(prefix="geoaudience-compact-")
     signals = _split_into_files(spark, sf0001, f"{root}/staged", 2)
     stream = jobs.file_stream(spark, f"{root}/staged/*/*.parquet", signals.schema, files_per_batch=1)
-    jobs.start_cell_stats(stream, f"{root}/log", f"{root}/ck").awaitTermination()
-    before = read_latest(spark, f"{root}/log", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
-    compact(spark, f"{root}/log", f"{root}/compacted", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
-    after = read_latest(spark, f"{root}/compacted", jobs.CELL_KEYS, jobs.CELL_COLUMNS)
-    assert _rows(before) == _rows(after) == _rows(signal_jobs.daily_cell_stats(signals))
+    jobs.await_all(jobs.start_cell_stats(stream, f"{root}/log", f"{root}/ck"))
+    columns = [*jobs.CELL_KEYS, *jobs.CELL_TOTALS]
+    before = read_latest(spark, f"{root}/log/totals", jobs.CELL_KEYS, columns)
+    compact(spark, f"{root}/log/totals", f"{root}/compacted", jobs.CELL_KEYS, columns)
+    after = read_latest(spark, f"{root}/compacted", jobs.CELL_KEYS, columns)
+    want = signal_jobs.daily_cell_stats(signals).select(*columns)
+    assert _rows(before) == _rows(after) == _rows(want)
