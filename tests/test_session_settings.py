@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from geoaudience.plans import daily_sql, delivery, delivery_sql, signals, signals_sql, transfers, transfers_sql
-from geoaudience.plans import daily
+from geoaudience.plans import (
+    daily,
+    daily_sql,
+    delivery,
+    delivery_sql,
+    signals,
+    signals_sql,
+    transfers,
+    transfers_sql,
+)
 from tests.compare import assert_matches_sql
 
 
