@@ -34,6 +34,24 @@ def create_table_as(df: DataFrame, name: str, location: str, replace: bool = Fal
     return df.sparkSession.table(name)
 
 
+def save_bucketed(df: DataFrame, name: str, location: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a table bucketed and sorted by ``key`` (replacing it).
+
+    Two tables bucketed by the join key into the same number of buckets join
+    without shuffling either side -- the way to join the signal table to a
+    cover too large to broadcast, run after run, without moving the signals.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("path", location)
+        .format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .saveAsTable(name)
+    )
+    return df.sparkSession.table(name)
+
+
 def column_names(spark: SparkSession, name: str) -> list[str]:
     return [f.name for f in spark.table(name).schema.fields]
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import gzip
+import io
 import os
 import tempfile
 from pathlib import Path
@@ -11,7 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from geoaudience.plans import daily
+from geoaudience.plans import daily, delivery
 from geoaudience.sources import catalog
 from geoaudience.sources.files import (
     Field,
@@ -226,3 +228,23 @@ def test_insert_by_position_binds_columns_by_order(spark):
     assert [tuple(r) for r in spark.table(name).collect()] == [("d1", 3), ("d1", 3)]
     got = catalog.truncate_reload(spark.createDataFrame([("d2", 7)], "a string, b long"), name)
     assert [tuple(r) for r in got.collect()] == [("d2", 7)]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sf0001):
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        folder = _scratch()
+        signals = spark.read.parquet(f"{sf0001}/device_signals.parquet")
+        cover = delivery.geofence_cover(spark.read.parquet(f"{sf0001}/target_locations.parquet"))
+        s = catalog.save_bucketed(signals, "signals_bucketed_test", f"{folder}/s", "grid_cell_id", 8)
+        c = catalog.save_bucketed(cover, "cover_bucketed_test", f"{folder}/c", "grid_cell_id", 8)
+        joined = s.join(c.select("grid_cell_id", "location_id"), "grid_cell_id")
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        assert "Exchange" not in out.getvalue()
+        want = signals.join(cover.select("grid_cell_id", "location_id"), "grid_cell_id").count()
+        assert joined.count() == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
