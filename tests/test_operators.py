@@ -8,7 +8,6 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from geoaudience.functions import geo
 from geoaudience.operators.components import connected_components, with_component_size
 from geoaudience.operators.geofence import expand_to_cells
 from geoaudience.operators.sequence import minute_bucket, number_globally, number_within
