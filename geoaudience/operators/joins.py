@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
+    return df.count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after counting it; above ``max_rows`` force a shuffle join.
 
@@ -21,4 +26,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     Inputs whose size Spark measures correctly (scans, or aggregations that
     adaptive execution sizes at run time) should use a plain join instead.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df.hint("merge")
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df.hint("merge")

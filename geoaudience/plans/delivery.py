@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from geoaudience.functions import geo
 from geoaudience.functions.text import trim_upper
 from geoaudience.operators.geofence import expand_to_cells
-from geoaudience.operators.joins import broadcast_if_small
+from geoaudience.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from geoaudience.operators.sequence import minute_bucket, number_within
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table, replace_table, write_clustered
@@ -100,10 +100,38 @@ def visit_signals(signals: DataFrame, start=None, end=None, source_type: str = V
     return signals.where(cond).select("device_id", "observation_ts", "grid_cell_id")
 
 
-def join_cover(signals: DataFrame, cover: DataFrame) -> DataFrame:
-    """Every signal row paired with every covering location of its cell."""
+# Accuracy of the coarse cells (about 1.1 km) used to drop far-away signals before a shuffle.
+PREFILTER_ACCURACY = 2
+
+
+def coarse_cell(grid_cell_id, accuracy: int = geo.DEFAULT_ACCURACY, coarse: int = PREFILTER_ACCURACY):
+    """The coarse cell holding the centre of a fine cell."""
+    centre = geo.cell_center(grid_cell_id, accuracy)
+    return geo.cell_id(centre["lat"], centre["lon"], coarse)
+
+
+def join_cover(
+    signals: DataFrame,
+    cover: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    prefilter_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Every signal row paired with every covering location of its cell.
+
+    A cover of at most ``broadcast_rows`` rows (counted) is broadcast.  A
+    larger cover is joined by a shuffle on the cell id; before that shuffle
+    the signals are cut to the coarse (~1.1 km) cells the cover touches, a
+    set broadcast only when its count is at most ``prefilter_rows``, so
+    signals far from every location never leave their scan task.
+    """
     narrow = cover.select("grid_cell_id", "location_id", "location_name", "region_name", "proximity_tier")
-    return signals.join(broadcast_if_small(narrow), "grid_cell_id").select(*MATCH_COLUMNS)
+    if fits_broadcast(narrow, broadcast_rows):
+        return signals.join(F.broadcast(narrow), "grid_cell_id").select(*MATCH_COLUMNS)
+    touched = narrow.select(coarse_cell(F.col("grid_cell_id")).alias("__coarse")).distinct()
+    if fits_broadcast(touched, prefilter_rows):
+        near = signals.withColumn("__coarse", coarse_cell(F.col("grid_cell_id")))
+        signals = near.join(F.broadcast(touched), "__coarse", "left_semi").drop("__coarse")
+    return signals.join(narrow.hint("merge"), "grid_cell_id").select(*MATCH_COLUMNS)
 
 
 def _visit_order():

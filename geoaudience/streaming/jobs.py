@@ -21,8 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from geoaudience.operators.joins import broadcast_if_small
-from geoaudience.plans.delivery import DEFAULT_END, DEFAULT_START, MATCH_COLUMNS, geofence_cover, visit_signals
+from geoaudience.plans.delivery import (
+    DEFAULT_END,
+    DEFAULT_START,
+    MATCH_COLUMNS,
+    geofence_cover,
+    join_cover,
+    visit_signals,
+)
 from geoaudience.plans.signals import SIGNAL_COLUMNS, quarantine_reason
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table, table_path
@@ -209,8 +215,7 @@ VISIT_KEYS = ["device_id", "location_id"]
 
 def first_visit_updates(signals: DataFrame, cover: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Earliest match per device and location, re-emitted when an earlier signal arrives."""
-    narrow = cover.select("grid_cell_id", "location_id", "location_name", "region_name", "proximity_tier")
-    matches = visit_signals(signals, start, end).join(broadcast_if_small(narrow), "grid_cell_id")
+    matches = join_cover(visit_signals(signals, start, end), cover)
     first = F.min(
         F.struct(
             F.col("observation_ts").isNull().alias("no_ts"),

@@ -278,3 +278,14 @@ def test_weekly_validation_with_bound_parameters_matches(spark, sf001):
     bound = campaigns.weekly_validation_sql(spark, "segments_for_bound_test", "2024-03-11").collect()
     plain = campaigns.weekly_validation(segs, "2024-03-11").collect()
     assert bound == plain
+
+
+def test_large_cover_path_gives_the_same_matches(spark, sf0001):
+    signals = spark.read.parquet(f"{sf0001}/device_signals.parquet")
+    cover = delivery.geofence_cover(spark.read.parquet(f"{sf0001}/target_locations.parquet"))
+    primary = delivery.visit_signals(signals)
+    small = delivery.join_cover(primary, cover)
+    large = delivery.join_cover(primary, cover, broadcast_rows=10)
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+    plan = large._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
