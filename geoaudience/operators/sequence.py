@@ -6,7 +6,7 @@ number rows exactly like ``row_number`` but split the work:
 
 * :func:`number_within` numbers rows inside each key group.  Rows are first
   numbered inside (key, bucket) sub-groups, where the bucket is a coarse value
-  that never decreases along the sort order (the minute of a timestamp, say).
+  that never decreases along the sort order (the second of a timestamp, say).
   The sub-group sizes are small per key (one row per bucket), so their running
   totals are cheap, and each row's number is its sub-group offset plus its
   local number.
@@ -57,18 +57,21 @@ def number_within(
     )
 
 
-def minute_bucket(ts: Column) -> Column:
-    """Minutes since 1970-01-01 of a wall-clock timestamp; NULL sorts last.
+def second_bucket(ts: Column) -> Column:
+    """Whole seconds since 1970-01-01 of a wall-clock timestamp; NULL sorts last.
 
     Built from the date and time fields, so it does not depend on the session
-    time zone.
+    time zone.  Per key the offsets hold at most one row per second (2.7M
+    for a month), and one numbering task holds at most one key's rows of one
+    second.
     """
-    minutes = (
-        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 1440
-        + F.hour(ts) * 60
-        + F.minute(ts)
+    seconds = (
+        F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+        + F.second(ts)
     )
-    return F.coalesce(minutes, F.lit(1 << 62))
+    return F.coalesce(seconds, F.lit(1 << 62))
 
 
 def number_globally(df: DataFrame, order: list[Column], out: str) -> DataFrame:

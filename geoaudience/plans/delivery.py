@@ -14,7 +14,7 @@ Scale notes
 * First visits are an aggregation (``min`` of an ordered struct), so a device
   id that holds a third of all signals is reduced map-side before the shuffle.
 * Visit numbering uses :func:`~geoaudience.operators.sequence.number_within`,
-  which splits a hot (device, location) group by minute.
+  which splits a hot (device, location) group by second.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from geoaudience.functions import geo
 from geoaudience.functions.text import trim_upper
 from geoaudience.operators.geofence import expand_to_cells
 from geoaudience.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from geoaudience.operators.sequence import minute_bucket, number_within
+from geoaudience.operators.sequence import second_bucket, number_within
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table, replace_table, write_clustered
 
@@ -155,7 +155,7 @@ def match_signals(
         matches,
         ["device_id", "location_id"],
         _visit_order(),
-        minute_bucket(F.col("observation_ts")),
+        second_bucket(F.col("observation_ts")),
         "visit_sequence",
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoaudience.operators.components import connected_components, with_component_size
 from geoaudience.operators.geofence import expand_to_cells
-from geoaudience.operators.sequence import minute_bucket, number_globally, number_within
+from geoaudience.operators.sequence import second_bucket, number_globally, number_within
 from geoaudience.operators.updates import fill_from, update_where
 
 
@@ -61,7 +61,7 @@ def test_number_within_equals_row_number(spark):
         "ts", F.col("ts").cast("timestamp_ntz")
     )
     order = [F.col("ts").asc_nulls_last(), F.col("cell").asc()]
-    got = number_within(df, ["k", "loc"], order, minute_bucket(F.col("ts")), "n")
+    got = number_within(df, ["k", "loc"], order, second_bucket(F.col("ts")), "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("k", "loc").orderBy(*order)))
     cols = ["k", "loc", "ts", "cell", "n"]
     assert sorted(map(tuple, got.select(cols).collect()), key=str) == sorted(
