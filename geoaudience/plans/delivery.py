@@ -7,10 +7,12 @@ reports visits by region and store with subtotals, and publishes the audience.
 
 Scale notes
 -----------
-* The cover is built from the (small) location table before any shuffle and
-  carries only the five columns the join needs.  It is broadcast only after
-  its row count is checked; otherwise the join shuffles on the cell id and
-  adaptive execution splits hot cells.
+* The cover is built from the (small) location table, spread over the
+  cluster before its fan-out, and carries only the five columns the join
+  needs.  It is broadcast only after its row count is checked; otherwise the
+  signals are first cut to the coarse cells the cover touches (a broadcast
+  semi-join) and then shuffled on the cell id, with adaptive execution
+  splitting hot cells.
 * First visits are an aggregation (``min`` of an ordered struct), so a device
   id that holds a third of all signals is reduced map-side before the shuffle.
 * Visit numbering uses :func:`~geoaudience.operators.sequence.number_within`,
@@ -26,7 +28,7 @@ from geoaudience.functions import geo
 from geoaudience.functions.text import trim_upper
 from geoaudience.operators.geofence import expand_to_cells
 from geoaudience.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from geoaudience.operators.sequence import second_bucket, number_within
+from geoaudience.operators.sequence import number_within, second_bucket
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table, replace_table, write_clustered
 
