@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from geoaudience.functions import geo
-from geoaudience.plans import campaigns, delivery, households, lists, parcels
+from geoaudience.plans import campaigns, delivery, graphs, households, lists, parcels
 
 SIGNAL_SCHEMA = (
     "device_id string, observation_ts timestamp_ntz, observation_date date, grid_cell_id long, "
@@ -289,3 +289,26 @@ def test_large_cover_path_gives_the_same_matches(spark, sf0001):
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
     plan = large._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
+
+
+def test_household_components_follow_codes_and_parcels(spark):
+    postal = spark.createDataFrame(
+        [("A", 10, "primary"), ("A", 20, "supplementary"), ("B", 20, "primary"), ("B", 30, "primary"),
+         ("", 40, "primary"), ("", 50, "primary"), (None, 60, "primary"), ("C", None, "primary")],
+        "postal_code_ext string, household_id long, provider string",
+    )
+    parcel_table = spark.createDataFrame(
+        [(1, 70, 0.0, 0.0), (2, None, 0.0, 0.0), (3, 80, 0.0, 0.0)], "parcel_id long, household_id long, lat double, lon double"
+    )
+    records = spark.createDataFrame(
+        [(30, 1, None, None, None, None, None, None, None, None),
+         (90, 2, None, None, None, None, None, None, None, None),
+         (None, 3, None, None, None, None, None, None, None, None)],
+        RECORD_SCHEMA,
+    )
+    got = {r["household_id"]: (r["root_id"], r["size"])
+           for r in graphs.household_components(postal, parcel_table, records).collect()}
+    assert got == {
+        10: (10, 4), 20: (10, 4), 30: (10, 4), 70: (10, 4),
+        40: (40, 1), 50: (50, 1), 60: (60, 1), 80: (80, 1), 90: (90, 1),
+    }
