@@ -312,3 +312,26 @@ def test_household_components_follow_codes_and_parcels(spark):
         10: (10, 4), 20: (10, 4), 30: (10, 4), 70: (10, 4),
         40: (40, 1), 50: (50, 1), 60: (60, 1), 80: (80, 1), 90: (90, 1),
     }
+
+
+def test_ip_components_chain_devices_and_skip_the_zeroed_id(spark):
+    t = _ts("2024-03-05 10:00:00")
+    d = dt.date(2024, 3, 5)
+    # Made-up addresses: d1-d2 share one, d2-d3 another; the zeroed id and invalid text link nobody.
+    rows = [
+        ("d1", t, d, 1, "primary", "10.0.0.1", None),
+        ("d2", t, d, 1, "primary", "10.0.0.1", None),
+        ("d2", t, d, 1, "primary", "10.0.0.2", None),
+        ("d3", t, d, 1, "primary", "10.0.0.2", None),
+        ("00000000-0000-0000-0000-000000000000", t, d, 1, "primary", "10.0.0.9", None),
+        ("d4", t, d, 1, "primary", "10.0.0.9", None),
+        ("d5", t, d, 1, "primary", "10.0.0.256", None),
+        ("d6", t, d, 1, "primary", "10.0.0.256", None),
+        ("D1", t, d, 1, "primary", None, None),
+    ]
+    signals = spark.createDataFrame(rows, SIGNAL_SCHEMA)
+    got = {r["device_id"]: (r["component_id"], r["size"]) for r in graphs.ip_device_components(signals).collect()}
+    assert got == {
+        "d1": ("d1", 3), "d2": ("d1", 3), "d3": ("d1", 3),
+        "d4": ("d4", 1), "d5": ("d5", 1), "d6": ("d6", 1), "D1": ("D1", 1),
+    }
