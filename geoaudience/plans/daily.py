@@ -36,6 +36,11 @@ def day_folder(output_root: str, run_date) -> str:
     return f"{output_root.rstrip('/')}/dt={run_date}"
 
 
+def day_rows(signals: DataFrame, run_date, date_column: str = "observation_date") -> DataFrame:
+    """The rows of one arrival day; on a date-partitioned source only that folder is read."""
+    return signals.where(F.col(date_column) == _day(run_date))
+
+
 def daily_partition_run(
     signals: DataFrame,
     output_root: str,
@@ -53,8 +58,7 @@ def daily_partition_run(
     folder = day_folder(output_root, run_date)
     if not force and path_exists(spark, f"{folder}/_SUCCESS"):
         return False
-    day = signals.where(F.col(date_column) == _day(run_date))
-    stats = cell_stats(day, "grid_cell_id").select(*DAY_STATS_COLUMNS)
+    stats = cell_stats(day_rows(signals, run_date, date_column), "grid_cell_id").select(*DAY_STATS_COLUMNS)
     stats.orderBy("grid_cell_id").write.mode("overwrite").parquet(folder)
     touch(spark, f"{folder}/_SUCCESS")
     return True

@@ -24,6 +24,7 @@ from geoaudience.sources.files import (
     read_csv,
     read_tsv,
     schema_of,
+    write_partitioned,
 )
 
 
@@ -248,3 +249,15 @@ def test_bucketed_tables_join_without_a_shuffle(spark, sf0001):
         assert joined.count() == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+
+
+def test_a_day_reads_only_its_partition(spark):
+    path = f"{_scratch()}/signals"
+    write_partitioned(_signals(spark), path, "observation_date")
+    day = daily.day_rows(spark.read.parquet(path), "2024-03-15")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        day.explain(mode="formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters: [isnotnull(observation_date" in plan and "2024-03-15" in plan
+    assert day.count() == 3
