@@ -52,7 +52,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
-    spark = SparkSession.builder.appName(f"geoaudience-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"geoaudience-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
