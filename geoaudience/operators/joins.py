@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join broadcasts after counting it.  A row of
 # the narrow lookup tables broadcast here is well under 200 bytes, so the cap
-# keeps a broadcast below a few hundred MB per executor.
+# keeps a broadcast below a few hundred MB per executor.  A session can
+# change it with the setting below.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_SETTING = "spark.geoaudience.broadcastMaxRows"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.count() <= max_rows
+def broadcast_row_cap(spark, max_rows: int | None = None) -> int:
+    """``max_rows`` if given, else the session setting, else the default cap."""
+    if max_rows is not None:
+        return max_rows
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most the row cap of rows (counted, not estimated)."""
+    return df.count() <= broadcast_row_cap(df.sparkSession, max_rows)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``df`` only after counting it; above ``max_rows`` force a shuffle join.
 
     Use this for derived tables whose size the optimizer underestimates,

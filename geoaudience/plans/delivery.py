@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from geoaudience.functions import geo
 from geoaudience.functions.text import trim_upper
 from geoaudience.operators.geofence import expand_to_cells
-from geoaudience.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from geoaudience.operators.joins import fits_broadcast
 from geoaudience.operators.sequence import number_within, second_bucket
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table, replace_table, write_clustered
@@ -115,12 +115,14 @@ def coarse_cell(grid_cell_id, accuracy: int = geo.DEFAULT_ACCURACY, coarse: int
 def join_cover(
     signals: DataFrame,
     cover: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    prefilter_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
+    prefilter_rows: int | None = None,
 ) -> DataFrame:
     """Every signal row paired with every covering location of its cell.
 
-    A cover of at most ``broadcast_rows`` rows (counted) is broadcast.  A
+    A cover of at most ``broadcast_rows`` rows (counted; default: the
+    session's broadcast row cap, see :mod:`geoaudience.operators.joins`) is
+    broadcast.  A
     larger cover is joined by a shuffle on the cell id; before that shuffle
     the signals are cut to the coarse (~1.1 km) cells the cover touches, a
     set broadcast only when its count is at most ``prefilter_rows``, so

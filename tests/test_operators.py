@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geoaudience.operators.components import connected_components, with_component_size
 from geoaudience.operators.geofence import expand_to_cells
+from geoaudience.operators.joins import BROADCAST_ROWS_SETTING, fits_broadcast
 from geoaudience.operators.sequence import second_bucket, number_globally, number_within
 from geoaudience.operators.updates import fill_from, update_where
 
@@ -134,3 +135,14 @@ def test_fill_from_takes_smallest_and_never_multiplies(spark):
     )
     out = fill_from(target, "key", "v", lookup, "key", "val").orderBy("id").collect()
     assert [r["v"] for r in out] == [20, 7, 5, None, None]
+
+
+def test_broadcast_row_cap_follows_the_session(spark):
+    df = spark.range(5)
+    assert fits_broadcast(df)
+    spark.conf.set(BROADCAST_ROWS_SETTING, "3")
+    try:
+        assert not fits_broadcast(df)
+        assert fits_broadcast(df, max_rows=10)
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_SETTING)
