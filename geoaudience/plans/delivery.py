@@ -21,7 +21,7 @@ Scale notes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoaudience.functions import geo
@@ -304,6 +304,79 @@ def visit_frequency(
     )
 
 
+# Largest gap, in seconds, between two matched signals of one visit session.
+SESSION_GAP_SECONDS = 1800
+
+
+def _gap_us(earlier, later):
+    return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})")
+
+
+def dwell_sessions(signals: DataFrame, cover: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visit sessions per device and location: matches no more than ``gap_seconds`` apart.
+
+    Sessions are found inside (device, location, hour) buckets and stitched
+    across bucket edges from one summary row per bucket, so a device with a
+    huge number of signals at one store is never ordered in a single task.
+    Matches without a time are ignored.
+    """
+    gap_us = int(gap_seconds) * 1_000_000
+    matches = join_cover(visit_signals(signals), cover).where(F.col("observation_ts").isNotNull())
+    keyed = matches.select(
+        F.struct("device_id", "location_id").alias("__grp"),
+        (second_bucket(F.col("observation_ts")) / 3600).cast("long").alias("__hour"),
+        "observation_ts",
+    )
+    in_bucket = Window.partitionBy("__grp", "__hour").orderBy("observation_ts")
+    local = keyed.withColumn("__prev", F.lag("observation_ts").over(in_bucket)).withColumn(
+        "__k",
+        F.sum(
+            F.when(F.col("__prev").isNull() | (_gap_us("__prev", "observation_ts") > gap_us), 1).otherwise(0)
+        ).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    buckets = local.groupBy("__grp", "__hour").agg(
+        F.min("observation_ts").alias("__first"),
+        F.max("observation_ts").alias("__last"),
+        F.max("__k").alias("__n"),
+    )
+    along = Window.partitionBy("__grp").orderBy("__hour")
+    stitched = (
+        buckets.withColumn("__prev_last", F.lag("__last").over(along))
+        .withColumn(
+            "__cont",
+            F.when(
+                F.col("__prev_last").isNotNull() & (_gap_us("__prev_last", "__first") <= gap_us), 1
+            ).otherwise(0),
+        )
+        .select(
+            "__grp",
+            "__hour",
+            F.coalesce(
+                F.sum("__n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ).alias("__before"),
+            F.sum("__cont").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(
+                "__merged"
+            ),
+        )
+    )
+    numbered = local.join(stitched, ["__grp", "__hour"]).withColumn(
+        "__session", F.col("__before") + F.col("__k") - F.col("__merged")
+    )
+    sessions = numbered.groupBy("__grp", "__session").agg(
+        F.min("observation_ts").alias("session_start"),
+        F.max("observation_ts").alias("session_end"),
+        F.count(F.lit(1)).alias("signals"),
+    )
+    return sessions.select(
+        F.col("__grp.device_id").alias("device_id"),
+        F.col("__grp.location_id").alias("location_id"),
+        "session_start",
+        "session_end",
+        F.expr("timestampdiff(SECOND, session_start, session_end)").cast("long").alias("dwell_seconds"),
+        "signals",
+    )
+
+
 def campaign_delivery(
     locations: DataFrame,
     signals: DataFrame,
@@ -388,6 +461,11 @@ def run_visit_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visit_frequency(signals, geofence_cover(locations))
 
 
+def run_dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
+    return dwell_sessions(signals, geofence_cover(locations))
+
+
 def run_campaign_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals, segments = _tables(
         spark, tables_dir, "target_locations", "device_signals", "device_segments"

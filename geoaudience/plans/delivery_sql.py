@@ -143,3 +143,23 @@ SELECT device_id, location_id, count(DISTINCT CAST(observation_ts AS DATE)) AS v
 FROM ({_MATCHES_BODY} AND {_WINDOW}) WHERE observation_ts IS NOT NULL
 GROUP BY device_id, location_id
 """
+
+# Visit sessions: matches no more than 30 minutes apart, per device and location.
+DWELL_SESSIONS_SQL = f"""
+WITH m AS (SELECT device_id, location_id, observation_ts FROM ({_MATCHES_BODY}) WHERE observation_ts IS NOT NULL),
+flagged AS (
+    SELECT *, CASE WHEN lag(observation_ts) OVER w IS NULL
+                     OR epoch_us(observation_ts) - epoch_us(lag(observation_ts) OVER w) > 1800000000
+                   THEN 1 ELSE 0 END AS new_session
+    FROM m WINDOW w AS (PARTITION BY device_id, location_id ORDER BY observation_ts)
+),
+numbered AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY device_id, location_id ORDER BY observation_ts
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+    FROM flagged
+)
+SELECT device_id, location_id, min(observation_ts) AS session_start, max(observation_ts) AS session_end,
+       (epoch_us(max(observation_ts)) - epoch_us(min(observation_ts))) // 1000000 AS dwell_seconds,
+       count(*) AS signals
+FROM numbered GROUP BY device_id, location_id, session
+"""

@@ -335,3 +335,22 @@ def test_ip_components_chain_devices_and_skip_the_zeroed_id(spark):
         "d1": ("d1", 3), "d2": ("d1", 3), "d3": ("d1", 3),
         "d4": ("d4", 1), "d5": ("d5", 1), "d6": ("d6", 1), "D1": ("D1", 1),
     }
+
+
+def test_dwell_sessions_stitch_across_hours(spark):
+    locs = _locations(spark).where(F.col("location_id") == 1)
+    cover = delivery.geofence_cover(locs)
+    cell = cover.orderBy("grid_cell_id").first()["grid_cell_id"]
+    times = ["2024-03-05 10:50:00", "2024-03-05 11:10:00", "2024-03-05 11:55:00", "2024-03-05 12:20:00",
+             "2024-03-05 12:20:00", "2024-03-05 14:00:00"]
+    rows = [("d1", _ts(t), dt.date(2024, 3, 5), cell, "primary", None, None) for t in times]
+    rows.append(("d1", None, dt.date(2024, 3, 5), cell, "primary", None, None))
+    got = sorted(
+        (r["session_start"], r["session_end"], r["signals"], r["dwell_seconds"])
+        for r in delivery.dwell_sessions(spark.createDataFrame(rows, SIGNAL_SCHEMA), cover).collect()
+    )
+    assert got == [
+        (_ts(times[0]), _ts(times[1]), 2, 1200),
+        (_ts(times[2]), _ts(times[3]), 3, 1500),
+        (_ts(times[5]), _ts(times[5]), 1, 0),
+    ]
