@@ -24,6 +24,8 @@ PURE_QUERIES = [
     delivery.run_visit_rollup,
     delivery.run_audience_sources,
     delivery.run_device_dwell,
+    delivery.run_dwell_sessions,
+    delivery.run_visit_frequency,
     signals.run_signal_quality_report,
     signals.run_daily_cell_stats,
     signals.run_top_cells_per_day,
