@@ -14,6 +14,7 @@ from geoaudience.plans import (
     transfers,
     transfers_sql,
 )
+from geoaudience.session import SCALE_CONF
 from tests.compare import assert_matches_sql
 
 
@@ -42,3 +43,17 @@ def other_settings(spark):
 )
 def test_same_rows_under_other_session_settings(other_settings, sf0001, runner, sql):
     assert_matches_sql(runner(other_settings, sf0001), sql, sf0001)
+
+
+def test_recommended_cluster_settings_are_accepted(spark):
+    saved = {k: spark.conf.get(k, None) for k in SCALE_CONF}
+    try:
+        for key, value in SCALE_CONF.items():
+            spark.conf.set(key, value)
+            assert spark.conf.get(key) == value
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
