@@ -113,7 +113,7 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
         "doc_id", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias("__pass"), "finish", "__turn"
     )
     timed = repeated.select("doc_id", (F.col("finish") + F.col("__pass") / F.col("__turn")).alias("__finish"))
-    return documents.join(timed, "doc_id").orderBy("__finish", "doc_id").select(*documents.columns)
+    return documents.join(broadcast_if_small(timed), "doc_id").orderBy("__finish", "doc_id").select(*documents.columns)
 
 
 def run_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -283,7 +283,7 @@ def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     """
     groups = near_duplicates(documents, **options)
     first = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(first, "doc_id", "left_semi")
+    return documents.join(broadcast_if_small(first), "doc_id", "left_semi")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

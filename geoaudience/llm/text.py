@@ -88,7 +88,7 @@ def as_text(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def blocks(column: pa.Array, separators: np.ndarray) -> Iterator[Block]:
+def blocks(column: pa.Array, separators: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks of whole rows; NULL reads as empty."""
     column = as_text(column)
     _, offsets, data = column.buffers()
@@ -96,7 +96,7 @@ def blocks(column: pa.Array, separators: np.ndarray) -> Iterator[Block]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         own, rows = data[offsets[at] : offsets[end]], offsets[at : end + 1] - offsets[at]
         inside = np.zeros(len(own) + 2, bool)
         inside[1:-1] = ~separators[own]
