@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoaudience.llm.text import blocks, mix, ranges
+from geoaudience.llm.text import Memory, as_text, blocks, mix, ranges, spell_rows
 from geoaudience.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
@@ -29,11 +29,20 @@ SPACE = "▁"
 # Pairs of pieces, as a power of two, whose relation a task remembers.
 PAIR_BITS = 22
 # Words whose pieces a task remembers.
-REMEMBERED = 500_000
-# Bytes of text whose new words are matched at once.
+REMEMBERED = 1_000_000
+# Bytes of text that are cut into words at once, and words that share a suffix array.
 BLOCK_BYTES = 1 << 22
+WORDS = 50_000
+# Rows that are normalised at once.
+ROWS = 1000
 
 _NEVER = np.int32(1 << 30)
+# Stands between words; no text has this code point, so no piece reaches over it.
+_SEPARATOR = 0x110000
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 class Pieces:
@@ -52,6 +61,10 @@ class Pieces:
         self.byte_ids = np.array([self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
         self.unknown = size
         self.longest = max(map(len, self.plain))
+        self.pieces = np.fromiter(self.plain.values(), np.int32, len(self.plain))
+        self.lengths = np.array([len(name) for name in self.plain], np.int32)
+        self.letters = np.zeros((len(self.plain), self.longest), np.uint32)
+        self.letters[np.arange(self.longest) < self.lengths[:, None]] = _code_points("".join(self.plain))
         self._merges()
         self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
         self.apart = np.zeros(1 << PAIR_BITS, bool)
@@ -116,78 +129,65 @@ class Pieces:
             self.apart[at] = found
         return result
 
-    def _suffixes(self, text: np.ndarray) -> np.ndarray:
-        """All positions of a text in the order of what follows, as far as a piece can reach."""
-        rank, n = np.unique(text, return_inverse=True)[1] + 1, len(text)
-
-        def ahead(values: np.ndarray, by: int) -> np.ndarray:
-            return np.append(values[by:], np.zeros(min(by, n), values.dtype))
-
-        # As many letters as fit into one number are compared at once; after that, what is ranked doubles.
-        bits = int(rank.max()).bit_length()
-        reach = min(self.longest, 62 // bits)
-        key = np.zeros(n, np.int64)
-        for k in range(reach):
-            key = key << bits | ahead(rank, k)
-        order = np.argsort(key)
-        while reach < self.longest:
-            ordered = key[order]
-            rank = np.empty(n, np.int64)
-            rank[order] = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
-            key = rank << 31 | ahead(rank, reach)
-            order, reach = np.argsort(key), reach * 2
-        return order
-
     def places(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, length and id of every occurrence of every piece in a text of code points."""
-        suffixes, n = self._suffixes(text), len(text)
-        padded = np.append(text, np.zeros(self.longest, text.dtype))
-
-        ids = np.fromiter(self.plain.values(), np.int64, len(self.plain))
-        letters = np.zeros((len(ids), self.longest), text.dtype)
-        lengths = np.array([len(name) for name in self.plain])
-        letters[np.arange(self.longest) < lengths[:, None]] = np.frombuffer("".join(self.plain).encode("utf-32-le"), np.uint32)
-        low, high = np.zeros(len(ids), np.int64), np.full(len(ids), n)
-        for depth in range(self.longest):
-            active = np.flatnonzero((lengths > depth) & (low < high))
-            if not len(active):
-                break
-            letter, bounds = letters[active, depth], []
-            for after in (False, True):
-                a, z = low[active], high[active]
-                while (open_ := a < z).any():
-                    middle = (a + z) // 2
-                    here = padded[suffixes[np.minimum(middle, n - 1)] + depth]
-                    before = open_ & ((here <= letter) if after else (here < letter))
-                    a, z = np.where(before, middle + 1, a), np.where(open_ & ~before, middle, z)
-                bounds.append(a)
-            low[active], high[active] = bounds
-        found = high - low
-        return suffixes[ranges(low, found)], np.repeat(lengths, found), np.repeat(ids, found)
-
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """The piece ids of words between which no merge reaches."""
-        if not words:
-            return []
+        """Start, length and id of every occurrence of every piece in a text of code points.
+
+        The suffix array compares as many letters as fit into one number when
+        only those that occur are numbered, seven or more for most alphabets;
+        longer pieces are compared to their end where the array finds them.
+        """
+        n = len(text)
+        occurs = np.zeros(_SEPARATOR + 1, bool)
+        occurs[text] = True
+        number = np.cumsum(occurs, dtype=np.int32)
+        bits = int(number[-1]).bit_length()
+        depth = min(self.longest, 62 // bits)
+        ahead = np.append(number[text], np.zeros(depth, np.int32)).astype(np.int64)
+        key = np.zeros(n, np.int64)
+        for k in range(depth):
+            key = key << bits | ahead[k : k + n]
+        suffixes = np.argsort(key)
+        key = key[suffixes]
+
+        inside = np.arange(self.longest) < self.lengths[:, None]
+        ids = np.flatnonzero((occurs[self.letters] | ~inside).all(axis=1))
+        low = high = np.zeros(len(ids), np.int64)
+        for k in range(depth):
+            letter, own = number[self.letters[ids, k]].astype(np.int64), inside[ids, k]
+            low = low << bits | np.where(own, letter, 0)
+            high = high << bits | np.where(own, letter, (1 << bits) - 1)
+        first = np.searchsorted(key, low)
+        found = np.searchsorted(key, high, "right") - first
+        starts = suffixes[ranges(first, found)].astype(np.int32)
+        places = np.repeat(np.arange(len(ids)), found)
+        long = np.flatnonzero(self.lengths[ids[places]] > depth)
+        if len(long):
+            good, padded = np.ones(len(starts), bool), np.append(text, np.zeros(self.longest, text.dtype))
+            for k in range(depth, self.longest):
+                piece = ids[places[long]]
+                good[long] &= ~inside[piece, k] | (padded[starts[long] + k] == self.letters[piece, k])
+            starts, places = starts[good], places[good]
+        return starts, self.lengths[ids[places]], self.pieces[ids[places]]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All piece ids of words between which no merge reaches, and each word's number of them."""
         size = np.array([len(w) for w in words])
-        text = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32).copy()
+        text = _code_points("\0".join([*words, ""])).copy()
         begin = np.cumsum(size + 1) - size - 1
-        # A separator that no text contains, so that no piece reaches over it.
-        text[begin + size] = 0x110000
+        text[begin + size] = _SEPARATOR
         starts, lengths, ids = self.places(text)
-        covered = np.zeros(len(text), bool)
+        covered = text == _SEPARATOR
         covered[starts[lengths == 1]] = True
-        odd = np.flatnonzero(~covered & (text != 0x110000))
+        odd = np.flatnonzero(~covered).astype(np.int32)
         starts = np.concatenate((starts, odd))
-        lengths = np.concatenate((lengths, np.ones(len(odd), np.int64)))
-        ids = np.concatenate((ids, np.full(len(odd), self.unknown)))
+        ends = np.concatenate((starts[: len(lengths)] + lengths, odd + 1))
+        ids = np.concatenate((ids, np.full(len(odd), self.unknown, np.int32)))
 
-        ends = starts + lengths
         place = ends - np.repeat(begin, size + 1)[starts]
-        order = np.argsort(place)
+        order = np.argsort(place.astype(np.uint16) if size.max() < 1 << 16 else place, kind="stable")
         starts, ends, ids, place = starts[order], ends[order], ids[order], place[order]
         # The last piece of the encoding up to each position, and where it begins.
-        last, back = np.full(len(text) + 1, -1, np.int64), np.zeros(len(text) + 1, np.int64)
+        last, back = np.full(len(text) + 1, -1, np.int32), np.zeros(len(text) + 1, np.int32)
         last[begin] = self.unknown
         cuts = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])), len(place))
         for a, z in zip(cuts[:-1], cuts[1:]):
@@ -212,9 +212,7 @@ class Pieces:
             counts[unknown] = [len(s) for s in spelled]
             pieces, found = np.repeat(pieces, counts), np.repeat(found, counts)
             pieces[pieces == self.unknown] = np.concatenate(spelled)
-        cuts = np.searchsorted(found, np.append(begin, len(text)), "right")
-        pieces = pieces.astype(np.int32)
-        return [pieces[a:z] for a, z in zip(cuts[:-1], cuts[1:])]
+        return pieces, np.diff(np.searchsorted(found, np.append(begin, len(text)), "right"))
 
 
 class Codec:
@@ -222,7 +220,7 @@ class Codec:
 
     def __init__(self, model: bytes) -> None:
         self.pieces = Pieces(model)
-        self.known: dict[int, np.ndarray] = {}
+        self.memory = Memory(REMEMBERED)
         spelled = [bytes([int(n[3:5], 16)]) if self.pieces.model.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(self.pieces.names)]
         spelled = [b"" if self.pieces.model.is_control(i) else s for i, s in enumerate(spelled)]
         self.length = np.array([len(s) for s in spelled])
@@ -231,8 +229,14 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All piece ids of a column, and the number of ids of each text."""
-        texts = pa.array(self.pieces.model.normalize(["" if t is None else t for t in texts.to_pylist()]), pa.large_string())
-        mark, flats, counts = np.frombuffer(SPACE.encode(), np.uint8), [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        flats, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(texts), ROWS):
+            plain = self.pieces.model.normalize(as_text(texts.slice(at, ROWS)).to_pylist())
+            self._encode(pa.array(plain, pa.large_string()), flats, counts)
+        return np.concatenate(flats), np.concatenate(counts)
+
+    def _encode(self, texts: pa.Array, flats: list[np.ndarray], counts: list[np.ndarray]) -> None:
+        mark = np.frombuffer(SPACE.encode(), np.uint8)
         for block in blocks(texts, np.zeros(256, bool), BLOCK_BYTES):
             data = np.append(block.data, np.zeros(3, np.uint8))
             space = (data[:-3] == mark[0]) & (data[1:-2] == mark[1]) & (data[2:-1] == mark[2])
@@ -240,22 +244,13 @@ class Codec:
             cut[3:-1] &= ~space[:-3]
             cut[block.rows] = True
             edges = np.flatnonzero(cut)
-            starts, ends = edges[:-1], edges[1:]
-            hashes, first, place = np.unique(block.hash(starts, ends), return_index=True, return_inverse=True)
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            names, raw = hashes.tolist(), block.data.tobytes()
-            new = [k for k, name in enumerate(names) if name not in self.known]
-            words = [raw[starts[first[k]] : ends[first[k]]].decode() for k in new]
-            for k, ids in zip(new, self.pieces.encode_words(words)):
-                self.known[names[k]] = ids
-            ids = [self.known[name] for name in names]
-            length = np.array([len(i) for i in ids], np.int64)
-            begin = np.cumsum(length) - length
-            flats.append((np.concatenate(ids) if ids else flats[0])[ranges(begin[place], length[place])])
-            sums = np.append(0, np.cumsum(length[place]))
-            counts.append(np.diff(sums[np.searchsorted(starts, block.rows)]))
-        return np.concatenate(flats), np.concatenate(counts)
+            ids, lengths = spell_rows(block, edges[:-1], edges[1:], self.memory, self._words)
+            flats.append(ids)
+            counts.append(lengths)
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self.pieces.encode_words(words[at : at + WORDS]) for at in range(0, len(words), WORDS)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([lengths for _, lengths in parts])
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The texts of consecutive runs of piece ids, without the space put before each text."""
@@ -298,7 +293,8 @@ def encode_pieces(documents: DataFrame, model: str, text: str = "text", out: str
         offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
 
-    return documents.withColumn(out, encode(text))
+    # Else Spark would run the encoder again for each later use of its column.
+    return documents.withColumn(out, encode.asNondeterministic()(text))
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "piece_ids", out: str = "decoded") -> DataFrame:

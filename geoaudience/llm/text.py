@@ -113,3 +113,53 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
+
+
+class Memory:
+    """The token ids of pieces of text by their hash, for about as many as ``most``."""
+
+    def __init__(self, most: int) -> None:
+        self.most = most
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.first, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def missing(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the distinct keys are not known yet; old ones go if there are too many."""
+        if len(self.keys) > self.most:
+            self._clear()
+        return np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Remember new keys and their ids, which follow each other in ``ids``."""
+        keys = np.concatenate((self.keys, keys))
+        order = np.argsort(keys)
+        first = np.concatenate((self.first, len(self.ids) + np.cumsum(lengths) - lengths))
+        self.keys, self.first = keys[order], first[order]
+        self.length = np.concatenate((self.length, lengths))[order]
+        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+
+    def spell(self, keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``keys[place]``, one after the other, and each one's number of ids."""
+        at = np.searchsorted(self.keys, keys)
+        length = self.length[at][place]
+        return self.ids[ranges(self.first[at][place], length)], length
+
+
+def spell_rows(block: Block, starts: np.ndarray, ends: np.ndarray, memory: Memory, encode) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a block cut into pieces, and the number of ids of each row.
+
+    ``encode`` turns a list of texts into their ids and lengths; it gets each
+    distinct piece that ``memory`` does not know.
+    """
+    keys, first, place = np.unique(block.hash(starts, ends), return_index=True, return_inverse=True)
+    new = memory.missing(keys)
+    if len(new):
+        data = block.data.tobytes()
+        edges = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+        memory.add(keys[new], *encode([data[a:z].decode() for a, z in edges]))
+    ids, lengths = memory.spell(keys, place)
+    sums = np.append(0, np.cumsum(lengths))
+    return ids, np.diff(sums[np.searchsorted(starts, block.rows)])

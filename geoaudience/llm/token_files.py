@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoaudience.llm.text import Block, blocks, mix, ranges, spaces
+from geoaudience.llm.text import Memory, blocks, mix, ranges, spaces, spell_rows
 from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
@@ -37,7 +38,7 @@ BUCKET_KEYS = 1 << 15
 # Shards whose lists of documents may be broadcast: some 50 MB.
 BROADCAST_SHARDS = 500
 # Pieces of text whose ids a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 class Encoder:
@@ -52,18 +53,12 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[int, np.ndarray] = {}
-
-    def _ids(self, block: Block, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        names = hashes.tolist()
-        new = [k for k, name in enumerate(names) if name not in self.known]
-        data = block.data.tobytes()
-        texts = [data[starts[k] : ends[k]].decode() for k in new]
-        for k, found in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[names[k]] = np.array(found.ids, np.uint32)
-        return [self.known[name] for name in names]
+        self.memory = Memory(REMEMBERED)
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.array([len(ids) for ids in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For blocks of texts: all ids, and the number of ids of each text."""
@@ -74,14 +69,7 @@ class Encoder:
             cut[1:-1] = space[1:] & ~space[:-1] & (block.data[:-1] < 128)
             cut[block.rows] = True
             edges = np.flatnonzero(cut)
-            starts, ends = edges[:-1], edges[1:]
-            hashes, first, place = np.unique(block.hash(starts, ends), return_index=True, return_inverse=True)
-            ids = self._ids(block, hashes, starts[first], ends[first])
-            length = np.array([len(i) for i in ids], np.int64)
-            begin = np.cumsum(length) - length
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-            sums = np.append(0, np.cumsum(length[place]))
-            yield flat[ranges(begin[place], length[place])], np.diff(sums[np.searchsorted(starts, block.rows)])
+            yield spell_rows(block, edges[:-1], edges[1:], self.memory, self._ids)
 
 
 @lru_cache(maxsize=1)
@@ -121,7 +109,7 @@ def _shards(description: str, end: int, width: str):
                     keys.append(name)
                     again.append(times)
                     lengths.append(count + 1)
-                    ids += [flat[begin : begin + count], np.array([end], np.uint32)]
+                    ids += [flat[begin : begin + count], np.array([end], np.int32)]
                     begin, total = begin + count, total + count + 1
         if total:
             yield shard()
