@@ -31,10 +31,10 @@ PAIR_BITS = 22
 # Words whose pieces a task remembers.
 REMEMBERED = 1_000_000
 # Bytes of text that are cut into words at once, and words that share a suffix array.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 WORDS = 50_000
 # Rows that are normalised at once.
-ROWS = 1000
+ROWS = 500
 
 _NEVER = np.int32(1 << 30)
 # Stands between words; no text has this code point, so no piece reaches over it.
@@ -254,16 +254,24 @@ class Codec:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
         """The texts of consecutive runs of piece ids, without the space put before each text."""
-        data = self.bytes[ranges(self.first[ids], self.length[ids])]
-        ends = np.append(0, np.cumsum(self.length[ids]))[np.append(0, np.cumsum(counts))]
+        ends = np.append(0, np.cumsum(counts))
+        parts = [
+            self._decode(ids[ends[at] : ends[min(at + ROWS, len(counts))]], counts[at : at + ROWS])
+            for at in range(0, len(counts), ROWS)
+        ]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        length = self.length[ids]
+        data = self.bytes[ranges(self.first[ids], length)]
+        ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(counts))]
         keep = np.ones(len(data), bool)
-        filled = ends[:-1] < ends[1:]
-        firsts = ends[:-1][filled]
+        firsts = ends[:-1][ends[:-1] < ends[1:]]
         keep[firsts[data[firsts] == 0x20]] = False
-        offsets = np.append(0, np.cumsum(keep))[ends].astype(np.int64)
-        whole = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data[keep])])
+        offsets = np.append(0, np.cumsum(keep))[ends].astype(np.int32)
+        whole = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(data[keep])])
         try:
-            return whole.cast(pa.large_string()).cast(pa.string())
+            return whole.cast(pa.string())
         except pa.ArrowInvalid:  # ids that do not spell whole characters
             return pa.array([t.decode("utf-8", "replace") for t in whole.to_pylist()], pa.string())
 
@@ -278,23 +286,29 @@ def _read(model: str) -> bytes:
         return file.read()
 
 
-def encode_pieces(documents: DataFrame, model: str, text: str = "text", out: str = "piece_ids") -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model: str, text: str = "text", out: str = "piece_ids", decoded: str | None = None
+) -> DataFrame:
     """``documents`` with the piece ids of each text; a NULL text has none.
 
     ``model`` is the path of a byte-pair model, read here and sent to the
-    tasks.  Texts are normalised as the model says.  A column named ``out`` is
-    replaced.
+    tasks.  Texts are normalised as the model says.  With ``decoded``, that
+    column gets the text that the ids spell, in the same pass.  Columns with
+    the names of the new ones are replaced.
     """
     content = _read(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, counts = _codec(content).encode(texts)
+        codec = _codec(content)
+        ids, counts = codec.encode(texts)
         offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
+        spelled = codec.decode(ids, counts) if decoded else pa.nulls(len(texts), pa.string())
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        return pa.StructArray.from_arrays([lists, spelled], names=["ids", "decoded"])
 
-    # Else Spark would run the encoder again for each later use of its column.
-    return documents.withColumn(out, encode.asNondeterministic()(text))
+    coded = documents.withColumn("__coded", encode(text)).withColumn(out, F.col("__coded.ids"))
+    return (coded.withColumn(decoded, F.col("__coded.decoded")) if decoded else coded).drop("__coded")
 
 
 def decode_pieces(encoded: DataFrame, model: str, ids: str = "piece_ids", out: str = "decoded") -> DataFrame:
@@ -304,7 +318,7 @@ def decode_pieces(encoded: DataFrame, model: str, ids: str = "piece_ids", out: s
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         counts = np.array([0 if n is None else n for n in lists.value_lengths().to_pylist()], np.int64)
-        return _codec(content).decode(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), counts)
+        return _codec(content).decode(lists.flatten().to_numpy(zero_copy_only=False), counts)
 
     return encoded.withColumn(out, decode(ids))
 
@@ -313,4 +327,4 @@ def run_sentence_pieces(spark: SparkSession, tables_dir: str, model: str | None
     """The piece ids of all ``documents``, and the texts decoded from them."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(documents, model), model).drop("text")
+    return encode_pieces(documents, model, decoded="decoded").drop("text")
