@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoaudience.llm.text import Memory, blocks, mix, ranges, spaces, spell_rows
+from geoaudience.llm.text import Memory, blocks, mix, non_letters, ranges, spaces, spell_rows
 from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
@@ -44,11 +44,15 @@ REMEMBERED = 1_000_000
 class Encoder:
     """Encodes columns of text, each distinct piece of text once.
 
-    No token of a byte-level tokenizer reaches over the start of white space
-    that follows a character other than white space, so texts are cut there.
+    Byte-level tokenizers split texts into runs of letters, digits, symbols and
+    white space first.  So no token reaches from an ASCII letter to an ASCII
+    character of another kind, or from a symbol to white space, and texts are
+    cut there.
     """
 
     def __init__(self, description: str) -> None:
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
@@ -63,10 +67,11 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For blocks of texts: all ids, and the number of ids of each text."""
         for block in blocks(texts, spaces()):
-            space = spaces()[block.data]
+            space, letter = spaces()[block.data], ~non_letters()[block.data]
+            ascii = block.data < 128
             cut = np.zeros(len(space) + 1, bool)
-            # After a character outside ASCII, which may be white space too, there is no cut.
-            cut[1:-1] = space[1:] & ~space[:-1] & (block.data[:-1] < 128)
+            # After a character outside ASCII, which may be of any kind, there is no cut.
+            cut[1:-1] = ascii[:-1] & (space[1:] & ~space[:-1] | letter[:-1] & ~letter[1:])
             cut[block.rows] = True
             edges = np.flatnonzero(cut)
             yield spell_rows(block, edges[:-1], edges[1:], self.memory, self._ids)
