@@ -112,7 +112,8 @@ def cell_center(grid_cell_id, accuracy: int = DEFAULT_ACCURACY) -> Column:
     s = scale(accuracy)
     g = _c(grid_cell_id)
     valid = (g >= 0) & (g < F.lit(180 * s * 360 * s))
-    row = F.floor(g / F.lit(360 * s)).cast("long") - F.lit(90 * s)
+    # Whole-number division: ids of fine grids do not fit into a double.
+    row = F.call_function("div", g, F.lit(360 * s)) - F.lit(90 * s)
     col = F.pmod(g, F.lit(360 * s)) - F.lit(180 * s)
     return F.struct(
         F.when(valid, (row + 0.5) / F.lit(float(s))).alias("lat"),

@@ -64,7 +64,7 @@ SQL_FUNCTIONS = [
         "STRUCT<lat: DOUBLE, lon: DOUBLE>",
         "CASE WHEN grid_cell_id >= 0 AND grid_cell_id < CAST(180 * power(10, accuracy) AS BIGINT) "
         "* CAST(360 * power(10, accuracy) AS BIGINT) THEN named_struct("
-        "'lat', (floor(grid_cell_id / CAST(360 * power(10, accuracy) AS BIGINT)) "
+        "'lat', ((grid_cell_id DIV CAST(360 * power(10, accuracy) AS BIGINT)) "
         "- CAST(90 * power(10, accuracy) AS BIGINT) + 0.5) / power(10, accuracy), "
         "'lon', (pmod(grid_cell_id, CAST(360 * power(10, accuracy) AS BIGINT)) "
         "- CAST(180 * power(10, accuracy) AS BIGINT) + 0.5) / power(10, accuracy)) END",
@@ -84,7 +84,7 @@ SQL_FUNCTIONS = [
         "raw STRING",
         "STRING",
         "upper(trim(regexp_replace(regexp_replace(regexp_replace(raw, '\\\\s+', ' '), '#\\\\s*', 'UNIT '), "
-        "'\\\\.$', '')))",
+        "'\\\\.\\\\z', '')))",
     ),
 ]
 

@@ -31,7 +31,7 @@ def normalize_address(raw) -> Column:
     """
     s = F.regexp_replace(_c(raw), r"\s+", " ")
     s = F.regexp_replace(s, r"#\s*", "UNIT ")
-    s = F.regexp_replace(s, r"\.$", "")
+    s = F.regexp_replace(s, r"\.\z", "")
     return F.upper(F.trim(s))
 
 

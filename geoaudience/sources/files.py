@@ -135,17 +135,27 @@ def export_tsv_chunked(df: DataFrame, target: str, lines: int = 1_000_000) -> No
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:
-    """Read TSV written by this module with ``schema``; empty fields read as NULL."""
+    """Read TSV written by this module with ``schema``; empty fields read as NULL.
+
+    Spark's CSV reader skips lines of nothing but white space, which rows of
+    nothing but NULLs are.  Files without a header are therefore read as lines.
+    """
+    options = {
+        "sep": "\t",
+        "quote": "",
+        "nullValue": "",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT,
+        "dateFormat": DATE_FORMAT,
+        "mode": "FAILFAST",
+    }
+    if not header:
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        return spark.read.text(path).select(F.from_csv("value", ddl, options).alias("row")).select("row.*")
     return (
-        spark.read.option("sep", "\t")
-        .option("header", header)
-        .option("quote", "")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-        .option("dateFormat", DATE_FORMAT)
-        .option("mode", "FAILFAST")
+        spark.read.options(**options)
+        .option("header", True)
         .schema(schema)
         .csv(path)
     )

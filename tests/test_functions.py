@@ -122,3 +122,21 @@ def test_half_widths_cover_high_latitudes(spark):
     row = spark.range(1).select(n_lat.alias("a"), n_lon.alias("b")).first()
     assert row["a"] >= math.ceil(91.44 / 11.1195) + 1
     assert row["b"] >= math.ceil(91.44 / (11.1195 * math.cos(math.radians(64.0)))) + 1
+
+
+def test_only_a_period_at_the_very_end_is_dropped(spark):
+    from geoaudience.functions.text import normalize_address
+
+    row = spark.createDataFrame([("1 main.\u0085", "2 st.")], "a string, b string")
+    assert tuple(row.select(normalize_address("a"), normalize_address("b")).first()) == ("1 MAIN.\u0085", "2 ST")
+
+
+def test_cells_of_fine_grids_decode_exactly(spark):
+    from pyspark.sql import functions as F
+
+    from geoaudience.functions.geo import cell_center
+
+    s = 10**6
+    cell = (10_250_000 + 90 * s) * 360 * s + 360 * s - 1
+    centre = spark.range(1).select(cell_center(F.lit(cell), 6).alias("c")).first().c
+    assert (round(centre.lat, 7), round(centre.lon, 7)) == (10.2500005, 179.9999995)

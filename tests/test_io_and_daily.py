@@ -261,3 +261,12 @@ def test_a_day_reads_only_its_partition(spark):
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(observation_date" in plan and "2024-03-15" in plan
     assert day.count() == 3
+
+
+def test_tsv_keeps_rows_of_nothing_but_nulls(spark, tmp_path):
+    from geoaudience.sources.files import export_tsv_plain, read_tsv
+
+    rows = spark.createDataFrame([(1, "a b "), (None, None), (None, " x"), (None, None)], "n long, t string")
+    export_tsv_plain(rows, str(tmp_path / "out"))
+    back = read_tsv(spark, str(tmp_path / "out"), rows.schema, header=False)
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
