@@ -40,7 +40,7 @@ def _grams(texts: pa.Array, segment: int | None = None) -> Iterator[tuple[np.nda
     A segment is a text, or ``segment`` bytes of it.
     """
     done = 0
-    for block in blocks(pc.utf8_lower(as_text(texts)), non_letters()):
+    for block in blocks(texts, non_letters(), lower=True):
         data, length = block.data.astype(np.int32), np.diff(block.rows)
         pieces = np.ones(len(length), np.int64) if segment is None else np.maximum(1, -(-length // segment))
         first = np.cumsum(pieces) - pieces

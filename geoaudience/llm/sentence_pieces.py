@@ -27,12 +27,12 @@ from geoaudience.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Pairs of pieces, as a power of two, whose relation a task remembers.
-PAIR_BITS = 22
+PAIR_BITS = 20
 # Words whose pieces a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 # Bytes of text that are cut into words at once, and words that share a suffix array.
-BLOCK_BYTES = 1 << 21
-WORDS = 50_000
+BLOCK_BYTES = 1 << 20
+WORDS = 30_000
 # Rows that are normalised at once.
 ROWS = 500
 

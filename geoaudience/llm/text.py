@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 # Bytes handled at a time; a longer text is handled alone.
 BLOCK_BYTES = 1 << 19
+SLICE_ROWS = 500
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers = np.ones(1, np.uint64)
@@ -88,9 +89,20 @@ def as_text(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def blocks(column: pa.Array, separators: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of whole rows; NULL reads as empty."""
-    column = as_text(column)
+def blocks(column: pa.Array, separators: np.ndarray, size: int = BLOCK_BYTES, lower: bool = False) -> Iterator[Block]:
+    """Cut a string column into blocks of whole rows; NULL reads as empty.
+
+    ``lower`` puts letters of all scripts into lower case first.
+    """
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    # Some rows at a time, so that a batch is never copied as a whole.
+    for first in range(0, len(column), SLICE_ROWS):
+        part = as_text(column.slice(first, SLICE_ROWS))
+        yield from _blocks(pc.utf8_lower(part) if lower else part, separators, size)
+
+
+def _blocks(column: pa.Array, separators: np.ndarray, size: int) -> Iterator[Block]:
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)

@@ -17,12 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaudience.llm.samples import is_held_out
-from geoaudience.llm.text import Block, as_text, blocks, non_letters, ranges
+from geoaudience.llm.text import Block, blocks, non_letters, ranges
 from geoaudience.sources.tables import read_table
 
 # The model is fitted to at most this many labelled documents and keeps at
@@ -55,7 +54,7 @@ def _terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _text_blocks(texts: pa.Array) -> Iterator[Block]:
-    return blocks(pc.utf8_lower(as_text(texts)), non_letters())
+    return blocks(texts, non_letters(), lower=True)
 
 
 def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
