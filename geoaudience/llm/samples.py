@@ -12,10 +12,11 @@ def is_held_out(id_column: str = "doc_id"):
 
 
 def first_per_label(rows: DataFrame, label: str, order: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each label, those with the lowest hash of ``order``.
+    """The rows of at most ``most`` ids of each label, those with the lowest hash of ``order``.
 
-    Spark cuts each label to that many rows before it shuffles them, so a
-    label that holds most rows costs no more than the others.
+    Only ids and labels are ranked; the other columns never leave the scan
+    unless their row is chosen.  Rows with a NULL id are left out.
     """
     place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(order), order))
-    return rows.withColumn("__place", place).where(F.col("__place") <= most).drop("__place")
+    ranked = rows.select(order, label).withColumn("__place", place).where(F.col("__place") <= most)
+    return rows.join(F.broadcast(ranked.select(order).distinct()), order, "left_semi")
