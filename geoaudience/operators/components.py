@@ -48,6 +48,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Number and hash sum of the distinct edges: equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -64,12 +69,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
         .distinct()
         .checkpoint(eager=True)
     )
+    before = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = _undirected(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("root"))
