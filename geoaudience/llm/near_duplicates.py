@@ -9,15 +9,20 @@ sets agree in a word, and an equality join on (band, word, value) finds them.
 How many words are needed depends on the sizes, so sets are put into size
 bands, and each set is also sketched for the band of its smallest partners.
 
-Sets that agree in a word gather around the first set with that value, and the
-exact similarity of all pairs there is computed inside tasks of bounded size;
-they return one link per set and not all pairs.  Equal sets are one node
-throughout.  Connected components of the links give the groups.
+Sets that agree in a word gather around the first set with that value.  Many of
+them only share a long passage.  So each set first brings a short bit sketch,
+one parity bit for about each shingle: the Hamming distance of two of them is
+never above the number of shingles in which the sets differ, so a pair beyond
+the limit is out without a look at its texts.  Components of what is left hold
+all similar pairs, and the exact similarity of the pairs in each is computed
+from the texts.  Both comparisons run in tasks of bounded size and return one
+link per set and not all pairs.  Equal sets are one node throughout.  Connected
+components of the exact links give the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +36,7 @@ from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
 
-# Bounds of one comparing task: text bytes and sets on either side.
+# Bounds of one comparing task: bytes of texts or sketches, and sets, on either side.
 TASK_BYTES = 8 << 20
 TASK_SETS = 2000
 
@@ -106,14 +111,26 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64)
 
 
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """The parities of the set's shingles dealt over a power of two of bits, one a shingle at least."""
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    bits = (mix(shingles ^ np.uint64(_ODD)) & np.uint64(width - 1)).astype(np.int64)
+    return np.packbits((np.bincount(bits, minlength=width) & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
 def _describe(words: int):
+    """From rows whose last column is a text: the other columns and what its set looks like."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(set_id(s), len(s)) for s in shingle_sets(batch.column(batch.num_columns - 1), words)]
-            names, sizes = zip(*found) if found else ((), ())
+            found = [
+                (set_id(s), len(s), bit_sketch(s) if len(s) else None)
+                for s in shingle_sets(batch.column(batch.num_columns - 1), words)
+            ]
+            names, sizes, sketches = zip(*found) if found else ((), (), ())
             yield pa.record_batch(
-                [*batch.columns[:-1], pa.array(names, pa.int64()), pa.array(sizes, pa.int64())],
-                names=[*batch.schema.names[:-1], "set_id", "n_shingles"],
+                [*batch.columns[:-1], pa.array(names, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                names=[*batch.schema.names[:-1], "set_id", "n_shingles", "sketch"],
             )
 
     return run
@@ -168,78 +185,138 @@ def links(names: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple
     return [(int(names[a]), int(names[b])) for a, b in met.links]
 
 
-def _compare(words: int, percent: int):
-    """From rows (hub, i, j, set_id, text) in the order of their groups: links."""
+def sketch_links(names: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect whatever sets could be similar by their sizes and bit sketches."""
+    order = np.argsort(sizes, kind="stable")
+    names, sizes = names[order], sizes[order]
+    widths = np.array([len(sketches[k]) for k in order])
+    # Sketches of one width follow each other and form a table each.
+    edges = [0, *(np.flatnonzero(widths[1:] != widths[:-1]) + 1).tolist(), len(widths)]
+    tables = [
+        np.frombuffer(b"".join(sketches[k] for k in order[a:z]), np.uint64).reshape(z - a, -1)
+        for a, z in zip(edges[:-1], edges[1:])
+    ]
+    least = np.searchsorted(100 * sizes, percent * sizes)
+    met, at = Linked(len(sizes)), 0
+    for k in range(1, len(sizes)):
+        at += k == edges[at + 1]
+        own, alike = tables[at][k - edges[at]], []
+        for t in range(at, -1, -1):
+            low, high = max(edges[t], least[k]), min(edges[t + 1], k)
+            if edges[t + 1] <= least[k]:
+                break
+            while len(own) > tables[t].shape[1]:
+                own = own[: len(own) // 2] ^ own[len(own) // 2 :]
+            apart = np.bitwise_count(tables[t][low - edges[t] : high - edges[t]] ^ own).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[low:high] + sizes[k])
+            alike.append(low + np.flatnonzero(near))
+        alike = np.concatenate(alike) if alike else np.zeros(0, np.int64)
+        if len(alike):
+            met.add(k, alike)
+    return [(int(names[a]), int(names[b])) for a, b in met.links]
+
+
+def _in_tasks(members: DataFrame, values: DataFrame, bulk: str) -> DataFrame:
+    """The sets of each ``hub`` with their ``values``, laid out for comparing tasks.
+
+    A group beyond the bounds of a task is cut into parts, and any two parts
+    meet under ``(hub, i, j)``.  ``bulk`` names the column that takes the space.
+    """
+    size = members.join(values.select("set_id", F.octet_length(bulk).alias("bytes")), "set_id")
+    parts = size.groupBy("hub").agg(
+        F.greatest(F.ceil(F.sum("bytes") / TASK_BYTES), F.ceil(F.count("*") / TASK_SETS)).cast("int").alias("parts")
+    )
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
+    other = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
+    )
+    return (
+        members.join(parts, "hub")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(other))
+        .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
+        .join(values, "set_id")
+        .select("hub", "i", "j", *values.columns)
+        .repartition("hub", "i", "j")
+        .sortWithinPartitions("hub", "i", "j")
+    )
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one ``(hub, i, j)`` after the other."""
+    last, rows = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ids = np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)
+        cuts = [0, *(np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1).tolist(), len(ids)]
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            if tuple(ids[begin]) != last:
+                if rows:
+                    yield pa.Table.from_batches(rows)
+                last, rows = tuple(ids[begin]), []
+            rows.append(batch.slice(begin, end - begin))
+    if rows:
+        yield pa.Table.from_batches(rows)
 
-    def joined(texts: list[pa.Array], names: list[np.ndarray]) -> list[tuple[int, int]]:
-        return links(np.concatenate(names), list(shingle_sets(pa.chunked_array(texts), words)), percent)
+
+def _linked(compare: Callable[[pa.Table], list[tuple[int, int]]]):
+    """Apply ``compare`` to each group and return all links."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, texts, names, found = None, [], [], []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = np.stack([batch.column(k).to_numpy() for k in range(3)], axis=1)
-            cuts = [0, *(np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1), len(ids)]
-            for begin, end in zip(cuts[:-1], cuts[1:]):
-                if tuple(ids[begin]) != group:
-                    if texts:
-                        found += joined(texts, names)
-                    group, texts, names = tuple(ids[begin]), [], []
-                texts.append(batch.column(4).slice(begin, end - begin))
-                names.append(batch.column(3).slice(begin, end - begin).to_numpy())
-        if texts:
-            found += joined(texts, names)
+        found = [link for group in _groups(batches) for link in compare(group)]
         src, dst = zip(*found) if found else ((), ())
         yield pa.record_batch([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
     return run
 
 
-def similar_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
+def similar_sets(texts: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(src, dst)`` between the shingle sets of the one text column of ``texts``.
 
     They connect the same sets as all pairs of at least ``percent`` similarity.
+    ``sets`` has ``text_id`` (the text's ``xxhash64``), ``set_id``,
+    ``n_shingles`` and ``sketch`` of each text.
     """
+    spark, text = texts.sparkSession, F.col(texts.columns[0])
+
+    def stored(df: DataFrame, what: str) -> DataFrame:
+        path = new_run_dir(spark, f"near-duplicate-{what}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     keys = texts.mapInArrow(_keys(words, percent), "key long, set_id long")
-    pairs = (
-        keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_hubs, "hub long, set_id long").distinct()
+    pairs = stored(
+        keys.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_hubs, "hub long, set_id long").distinct(),
+        "candidates",
     )
-    stored = new_run_dir(texts.sparkSession, "near-duplicate-candidates")
-    pairs.write.parquet(stored)
-    pairs = texts.sparkSession.read.parquet(stored)
     members = pairs.unionByName(pairs.select("hub", F.col("hub").alias("set_id")).distinct())
-
-    column = texts.columns[0]
-    named = texts.select(F.col(column).alias("text"), F.col(column).alias("__t")).mapInArrow(
-        _describe(words), "text string, set_id long, n_shingles long"
+    met = broadcast_if_small(members.select("set_id").distinct())
+    sketches = stored(
+        sets.join(met, "set_id", "left_semi")
+        .groupBy("set_id")
+        .agg(*(F.min(c).alias(c) for c in ("text_id", "n_shingles", "sketch"))),
+        "sketches",
     )
-    wanted = broadcast_if_small(members.select("set_id").distinct())
-    candidates = new_run_dir(texts.sparkSession, "near-duplicate-texts")
-    named.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text").alias("text")).write.parquet(candidates)
-    candidates = texts.sparkSession.read.parquet(candidates)
 
-    size = members.join(candidates.select("set_id", F.octet_length("text").alias("bytes")), "set_id")
-    parts = size.groupBy("hub").agg(
-        F.greatest(F.ceil(F.sum("bytes") / TASK_BYTES), F.ceil(F.count("*") / TASK_SETS)).cast("int").alias("parts")
-    )
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    other = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("own"))
-    )
-    groups = (
-        members.join(parts, "hub")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(other))
-        .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id")
-        .join(candidates, "set_id")
-        .select("hub", "i", "j", "set_id", "text")
-    )
-    return (
-        groups.repartition("hub", "i", "j")
-        .sortWithinPartitions("hub", "i", "j")
-        .mapInArrow(_compare(words, percent), "src long, dst long")
+    def by_sketch(group: pa.Table) -> list[tuple[int, int]]:
+        names, sizes = group["set_id"].to_numpy(), group["n_shingles"].to_numpy()
+        return sketch_links(names, sizes, group["sketch"].to_pylist(), percent)
+
+    def by_text(group: pa.Table) -> list[tuple[int, int]]:
+        return links(group["set_id"].to_numpy(), list(shingle_sets(group["text"], words)), percent)
+
+    near = _in_tasks(members, sketches.drop("text_id"), "sketch").mapInArrow(_linked(by_sketch), "src long, dst long")
+    members = stored(connected_components(near).select(F.col("root").alias("hub"), F.col("node").alias("set_id")), "groups")
+    wanted = broadcast_if_small(members.join(sketches, "set_id").select("text_id", "set_id"))
+    compared = stored(
+        texts.select(text.alias("text"), F.xxhash64(text).alias("text_id"))
+        .join(wanted, "text_id")
+        .groupBy("set_id")
+        .agg(F.min("text").alias("text")),
+        "texts",
     )
+    return _in_tasks(members, compared, "text").mapInArrow(_linked(by_text), "src long, dst long")
 
 
 def near_duplicates(
@@ -256,14 +333,16 @@ def near_duplicates(
     spark = documents.sparkSession
     id_type = documents.schema[id_column].dataType.simpleString()
     stored = new_run_dir(spark, "near-duplicate-sets")
-    documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("t")).mapInArrow(
-        _describe(words), f"id {id_type}, set_id long, n_shingles long"
+    documents.select(
+        F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_id"), F.col(text_column).alias("t")
+    ).mapInArrow(
+        _describe(words), f"id {id_type}, text_id long, set_id long, n_shingles long, sketch binary"
     ).write.parquet(stored)
     rows = spark.read.parquet(stored)
 
-    found = similar_sets(documents.select(text_column), words, percent)
-    roots = connected_components(found).withColumnRenamed("node", "set_id")
     filled = rows.where("n_shingles > 0")
+    found = similar_sets(documents.select(text_column), filled, words, percent)
+    roots = connected_components(found).withColumnRenamed("node", "set_id")
     sets = filled.groupBy("set_id").agg(F.min("id").alias("least"))
     placed = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     names = placed.groupBy("root").agg(F.min("least").alias("component_id"))

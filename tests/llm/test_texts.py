@@ -77,6 +77,32 @@ def test_similar_sets_always_share_a_key():
             assert np.intersect1d(near_duplicates.sketch_keys(a, 85), near_duplicates.sketch_keys(b, 85)).size
 
 
+@pytest.mark.parametrize("percent", [40, 80, 85])
+def test_bit_sketches_link_all_similar_sets(percent):
+    import numpy as np
+
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in [1, 1, 5, 60, 64, 65, 120, 500, 520]:
+        base = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        for differ in rng.integers(0, 1 + size // 2, 8):
+            extra = rng.integers(0, 1 << 63, rng.integers(0, 1 + differ), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate((base[differ:], extra))))
+    sets = [s for s in sets if len(s)]
+    sketches = [near_duplicates.bit_sketch(s) for s in sets]
+    names, sizes = np.arange(len(sets)), np.array([len(s) for s in sets])
+    group = list(range(len(sets)))
+    for a, b in near_duplicates.sketch_links(names, sizes, sketches, percent):
+        group = [group[a] if g == group[b] else g for g in group]
+    for a, first in enumerate(sets):
+        for b, second in enumerate(sets):
+            both = len(np.intersect1d(first, second))
+            if 100 * both >= percent * (len(first) + len(second) - both):
+                assert group[a] == group[b]
+    # Below a third apart, parities tell unrelated sets from similar ones; at 40 they hardly can.
+    assert percent < 80 or len(set(group)) > 5
+
+
 def test_near_duplicates_keep_repeated_and_null_ids(spark):
     text = "a b c d e f g h i j"
     found = near_duplicates.near_duplicates(corpus(spark, [(5, text, "a"), (5, text, "a"), (None, text, "a"), (2, None, "a")]))
