@@ -134,12 +134,15 @@ def cell_rect_distance_m(lat, lon, row, col, accuracy: int = DEFAULT_ACCURACY) -
     """Metres from (lat, lon) to the nearest point of cell (row, col).
 
     ``col`` is the unwrapped column, so the clamp works across the antimeridian.
-    Zero when the point lies inside the cell.
+    Zero when the point lies inside the cell.  The nearest point lies on the
+    cell's nearest meridian, at the foot of the perpendicular if the cell
+    reaches it; close to a pole that is far from the point's own latitude.
     """
     s = float(scale(accuracy))
     lat, lon, row, col = map(_c, (lat, lon, row, col))
-    near_lat = F.least(F.greatest(lat, row / F.lit(s)), (row + 1) / F.lit(s))
     near_lon = F.least(F.greatest(lon, col / F.lit(s)), (col + 1) / F.lit(s))
+    foot = F.atan2(F.sin(lat * _RAD), F.cos(lat * _RAD) * F.cos((near_lon - lon) * _RAD)) / F.lit(_RAD)
+    near_lat = F.least(F.greatest(foot, row / F.lit(s)), (row + 1) / F.lit(s))
     return haversine_m(lat, lon, near_lat, near_lon)
 
 
@@ -149,22 +152,19 @@ def proximity_tier(distance_m) -> Column:
     return F.when(F.round(feet, 0) <= NEAR_TIER_MAX_FEET, F.lit(3)).otherwise(F.lit(4)).cast("int")
 
 
-def half_widths(lat, radius_m, accuracy: int = DEFAULT_ACCURACY, max_half_width: int = 20_000):
+def half_widths(lat, radius_m, accuracy: int = DEFAULT_ACCURACY):
     """Cells to search on each side of a point so a ``radius_m`` circle is never clipped.
 
-    North-south cells have a fixed height; east-west cells shrink with
-    ``cos(lat)``.  One extra cell covers the point's own offset inside its cell.
-    Raises for a point so close to a pole that the search would exceed
-    ``max_half_width`` cells.
+    North-south cells have a fixed height; east-west cells shrink towards the
+    poles.  One extra cell covers the point's own offset inside its cell.  A
+    circle around a pole needs every column: half a ring on each side.
     """
-    s = float(scale(accuracy))
-    cell_height_m = EARTH_DIAMETER_M / 2.0 * _RAD / s
+    s = scale(accuracy)
     lat, radius = _c(lat), _c(radius_m)
-    n_lat = (F.ceil(radius / F.lit(cell_height_m)) + 1).cast("int")
-    width_m = F.lit(cell_height_m) * F.cos(F.least(F.abs(lat), F.lit(90.0)) * _RAD)
-    n_lon_raw = F.ceil(radius / width_m) + 1
-    n_lon = F.when(
-        n_lon_raw > max_half_width,
-        F.raise_error(F.lit(f"geofence wider than {max_half_width} cells; point too close to a pole")),
-    ).otherwise(n_lon_raw).cast("int")
-    return n_lat, n_lon
+    angle = radius / F.lit(EARTH_DIAMETER_M / 2.0)
+    n_lat = (F.ceil(angle / F.lit(_RAD) * F.lit(float(s))) + 1).cast("int")
+    reach = F.sin(angle) / F.cos(lat * _RAD)
+    n_lon = F.ceil(F.asin(reach) / F.lit(_RAD) * F.lit(float(s))) + 1
+    around_pole = F.abs(lat) * _RAD + angle >= math.pi / 2
+    n_lon = F.when(around_pole | (reach >= 1), F.lit(180 * s)).otherwise(F.least(n_lon, F.lit(180 * s)))
+    return n_lat, n_lon.cast("int")

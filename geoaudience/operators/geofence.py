@@ -33,7 +33,7 @@ def expand_to_cells(
     coordinate produce no rows.  ``half_width`` fixes the search box instead
     of deriving it from the latitude; a fixed box may clip the circle.
     """
-    s = float(geo.scale(accuracy))
+    s = geo.scale(accuracy)
     plat, plon = F.col(lat), F.col(lon)
     if half_width is None:
         n_lat, n_lon = geo.half_widths(plat, F.lit(float(radius_m)), accuracy)
@@ -46,13 +46,14 @@ def expand_to_cells(
     valid = valid.repartition(points.sparkSession.sparkContext.defaultParallelism)
     boxed = (
         valid.withColumn("offset_lat", F.explode(F.sequence(-n_lat, n_lat)))
-        .withColumn("offset_lon", F.explode(F.sequence(-n_lon, n_lon)))
+        # A full ring of columns holds each of them once.
+        .withColumn("offset_lon", F.explode(F.sequence(-n_lon, F.least(n_lon, F.lit(180 * s - 1)))))
     )
-    row = geo.cell_row(plat, accuracy) + F.col("offset_lat")
+    row = F.least(geo.cell_row(plat, accuracy), F.lit(90 * s - 1)) + F.col("offset_lat")
     col = geo.cell_col(plon, accuracy) + F.col("offset_lon")
     touched = boxed.where(geo.cell_rect_distance_m(plat, plon, row, col, accuracy) <= float(radius_m))
-    center_lat = (row + 0.5) / F.lit(s)
-    center_lon = (col + 0.5) / F.lit(s)
+    center_lat = (row + 0.5) / F.lit(float(s))
+    center_lon = (col + 0.5) / F.lit(float(s))
     return (
         touched.withColumn("grid_cell_id", geo.cell_id_from_rc(row, col, accuracy))
         .where(F.col("grid_cell_id").isNotNull())

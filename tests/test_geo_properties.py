@@ -52,3 +52,32 @@ def test_haversine_is_symmetric(spark, a, b):
         geo.haversine_m("a", "b", "c", "d").alias("x"), geo.haversine_m("c", "d", "a", "b").alias("y")
     ).collect()
     assert all(math.isclose(r["x"], r["y"], rel_tol=1e-9, abs_tol=1e-6) for r in out)
+
+
+def test_circles_near_a_pole_touch_the_cells_that_hold_their_points(spark):
+    """Cells of 0.1 degrees against points spread densely over each circle."""
+    radius, s = 9_000.0, 10
+    places = [(1, 89.98, 10.0), (2, 90.0, 0.0), (3, -89.96, -179.99), (4, 89.7, 179.95), (5, 45.05, 7.0)]
+    df = spark.createDataFrame(places, "location_id long, lat double, lon double")
+    cover = expand_to_cells(df, radius_m=radius, accuracy=1)
+    rows = [(r.location_id, r.grid_cell_id) for r in cover.select("location_id", "grid_cell_id").collect()]
+    assert len(rows) == len(set(rows))
+
+    expected = set()
+    for place, lat, lon in places:
+        phi = math.radians(lat)
+        for ring in range(1, 201):
+            angle = radius * 0.999999 * ring / 200 / (geo.EARTH_DIAMETER_M / 2)
+            for step in range(7200):
+                bearing = 2 * math.pi * (step + 0.5) / 7200
+                up = math.sin(phi) * math.cos(angle) + math.cos(phi) * math.sin(angle) * math.cos(bearing)
+                east = math.sin(bearing) * math.sin(angle) * math.cos(phi)
+                turn = math.degrees(math.atan2(east, math.cos(angle) - math.sin(phi) * up))
+                r = min(math.floor(math.degrees(math.asin(up)) * s), 90 * s - 1)
+                c = math.floor((lon + turn) * s)
+                expected.add((place, (r + 90 * s) * 360 * s + (c + 180 * s) % (360 * s)))
+    assert expected - {(p, c) for p, c in expected if p == 2} <= set(rows)
+    # Around the pole itself the circle is one whole ring of cells.
+    assert {c for p, c in rows if p == 2} == {(180 * s - 1) * 360 * s + c for c in range(360 * s)}
+    # A sliver between two sampled points is all that may be missing there.
+    assert len(set(rows) - expected) <= 0.01 * len(rows) + sum(p == 2 for p, _ in rows)
