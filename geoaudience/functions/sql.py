@@ -53,7 +53,10 @@ SQL_FUNCTIONS = [
         "lat DOUBLE, lon DOUBLE, offset_lat INT, offset_lon INT, accuracy INT, radius_m DOUBLE",
         "BOOLEAN",
         "calc_distance(lat, lon, "
-        "least(greatest(lat, (floor(lat * power(10, accuracy)) + offset_lat) / power(10, accuracy)), "
+        "least(greatest(degrees(atan2(sin(radians(lat)), cos(radians(lat)) * cos(radians("
+        "least(greatest(lon, (floor(lon * power(10, accuracy)) + offset_lon) / power(10, accuracy)), "
+        "(floor(lon * power(10, accuracy)) + offset_lon + 1) / power(10, accuracy)) - lon)))), "
+        "(floor(lat * power(10, accuracy)) + offset_lat) / power(10, accuracy)), "
         "(floor(lat * power(10, accuracy)) + offset_lat + 1) / power(10, accuracy)), "
         "least(greatest(lon, (floor(lon * power(10, accuracy)) + offset_lon) / power(10, accuracy)), "
         "(floor(lon * power(10, accuracy)) + offset_lon + 1) / power(10, accuracy))) <= radius_m",
