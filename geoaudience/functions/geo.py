@@ -121,6 +121,23 @@ def cell_center(grid_cell_id, accuracy: int = DEFAULT_ACCURACY) -> Column:
     )
 
 
+def coarser_cell(grid_cell_id, accuracy: int, coarse: int) -> Column:
+    """The cell of the coarser grid that holds a cell; NULL for an invalid id."""
+    s, factor = scale(accuracy), 10 ** (accuracy - coarse)
+    g = _c(grid_cell_id)
+    row = F.call_function("div", F.call_function("div", g, F.lit(360 * s)), F.lit(factor))
+    col = F.call_function("div", F.pmod(g, F.lit(360 * s)), F.lit(factor))
+    return F.when((g >= 0) & (g < F.lit(180 * s * 360 * s)), row * F.lit(360 * scale(coarse)) + col)
+
+
+def cell_row_col_near(grid_cell_id, lon, accuracy: int = DEFAULT_ACCURACY) -> tuple[Column, Column]:
+    """Row and column of a cell, the column unwrapped to the side of ``lon`` it is nearest to."""
+    s = scale(accuracy)
+    g, own = _c(grid_cell_id), cell_col(lon, accuracy)
+    row = F.call_function("div", g, F.lit(360 * s)) - F.lit(90 * s)
+    return row, own + F.pmod(F.pmod(g, F.lit(360 * s)) - own, F.lit(360 * s)) - F.lit(180 * s)
+
+
 def cell_center_distance_m(lat, lon, offset_lat, offset_lon, accuracy: int = DEFAULT_ACCURACY) -> Column:
     """Metres from (lat, lon) to the centre of the cell that many cells away."""
     s = float(scale(accuracy))

@@ -1,18 +1,19 @@
 """Geofence delivery: which devices visited which stores, and who to target.
 
-The job covers each eligible target location with the grid cells its circle
-touches, joins device signals to that cover on the cell id (a spatial join
-expressed as an equi-join), keeps each device's first visit per location,
-reports visits by region and store with subtotals, and publishes the audience.
+The job puts each eligible target location's circle into zones of the grid,
+joins device signals to them on the zone (a spatial join expressed as an
+equi-join, with the exact distance as its condition), keeps each device's first
+visit per location, reports visits by region and store with subtotals, and
+publishes the audience.
 
 Scale notes
 -----------
-* The cover is built from the (small) location table, spread over the
-  cluster before its fan-out, and carries only the five columns the join
-  needs.  It is broadcast only after its row count is checked; otherwise the
-  signals are first cut to the coarse cells the cover touches (a broadcast
-  semi-join) and then shuffled on the cell id, with adaptive execution
-  splitting hot cells.
+* A location takes about eight zones, so 100,000 locations still fit a
+  broadcast, which is decided by their measured size.  Beyond it the signals are
+  first cut to the areas that hold a location (a broadcast semi-join) and then
+  shuffled on the zone, with adaptive execution splitting hot zones.
+* Numbering and sessions use the matches twice, so the matches are written once
+  and the signals are read once.
 * First visits are an aggregation (``min`` of an ordered struct), so a device
   id that holds a third of all signals is reduced map-side before the shuffle.
 * Visit numbering uses :func:`~geoaudience.operators.sequence.number_within`,
@@ -29,8 +30,8 @@ from geoaudience.functions.text import trim_upper
 from geoaudience.operators.geofence import expand_to_cells
 from geoaudience.operators.joins import fits_broadcast
 from geoaudience.operators.sequence import number_within, second_bucket
-from geoaudience.session import new_run_dir
-from geoaudience.sources.tables import read_table, replace_table, write_clustered
+from geoaudience.session import output_dir
+from geoaudience.sources.tables import read_table, replace_table, stored, write_clustered
 
 # Location statuses that take part in delivery.
 DELIVERY_STATUSES = (0, 2, 3, 5)
@@ -51,6 +52,12 @@ MATCH_COLUMNS = [
 ]
 
 
+def eligible_locations(locations: DataFrame, statuses=DELIVERY_STATUSES, list_ids=None) -> DataFrame:
+    """Locations with a status in ``statuses`` (and a list in ``list_ids`` when given)."""
+    eligible = locations.where(F.col("status").isin(list(statuses)))
+    return eligible if list_ids is None else eligible.where(F.col("list_id").isin(list(list_ids)))
+
+
 def geofence_cover(
     locations: DataFrame,
     statuses=DELIVERY_STATUSES,
@@ -66,9 +73,7 @@ def geofence_cover(
     trimmed and upper-cased; ``proximity_tier`` grades the distance from the
     location to the cell centre.
     """
-    eligible = locations.where(F.col("status").isin(list(statuses)))
-    if list_ids is not None:
-        eligible = eligible.where(F.col("list_id").isin(list(list_ids)))
+    eligible = eligible_locations(locations, statuses, list_ids)
     cells = expand_to_cells(eligible, radius_m=radius_m, accuracy=accuracy, half_width=half_width)
     full_address = F.concat(
         F.coalesce(F.col("address_1"), F.lit("")), F.lit(" "), F.coalesce(F.col("address_2"), F.lit(""))
@@ -102,40 +107,70 @@ def visit_signals(signals: DataFrame, start=None, end=None, source_type: str = V
     return signals.where(cond).select("device_id", "observation_ts", "grid_cell_id")
 
 
-# Accuracy of the coarse cells (about 1.1 km) used to drop far-away signals before a shuffle.
-PREFILTER_ACCURACY = 2
+# Accuracy of the zones (about 110 m) on which signals and circles are joined.
+ZONE_ACCURACY = 3
+# Accuracy of the areas (about 1.1 km) used to drop far-away signals before a shuffle.
+AREA_ACCURACY = 2
+
 
+def geofences(
+    locations: DataFrame,
+    statuses=DELIVERY_STATUSES,
+    list_ids=None,
+    radius_m: float = geo.DEFAULT_RADIUS_M,
+) -> DataFrame:
+    """The circles of eligible locations: one row per location and zone a circle touches.
 
-def coarse_cell(grid_cell_id, accuracy: int = geo.DEFAULT_ACCURACY, coarse: int = PREFILTER_ACCURACY):
-    """The coarse cell holding the centre of a fine cell."""
-    centre = geo.cell_center(grid_cell_id, accuracy)
-    return geo.cell_id(centre["lat"], centre["lon"], coarse)
+    About eight rows per location, where the cover has hundreds; whether a
+    signal's cell touches the circle is decided in the join.
+    """
+    # A metre more than the radius, so that rounding never loses a zone.
+    zones = expand_to_cells(
+        eligible_locations(locations, statuses, list_ids), radius_m=radius_m + 1, accuracy=ZONE_ACCURACY
+    )
+    return zones.select(
+        F.col("grid_cell_id").alias("zone_id"),
+        "location_id",
+        trim_upper("location_name").alias("location_name"),
+        "region_name",
+        "lat",
+        "lon",
+        F.lit(float(radius_m)).alias("radius_m"),
+    )
 
 
-def join_cover(
+def join_geofences(
     signals: DataFrame,
-    cover: DataFrame,
+    fences: DataFrame,
     broadcast_rows: int | None = None,
-    prefilter_rows: int | None = None,
+    area_rows: int | None = None,
 ) -> DataFrame:
-    """Every signal row paired with every covering location of its cell.
-
-    A cover of at most ``broadcast_rows`` rows (counted; default: the
-    session's broadcast row cap, see :mod:`geoaudience.operators.joins`) is
-    broadcast.  A
-    larger cover is joined by a shuffle on the cell id; before that shuffle
-    the signals are cut to the coarse (~1.1 km) cells the cover touches, a
-    set broadcast only when its count is at most ``prefilter_rows``, so
-    signals far from every location never leave their scan task.
+    """Every signal row paired with every location whose circle touches its cell.
+
+    Fences of at most ``broadcast_rows`` rows (counted; default: the session's
+    broadcast row cap, see :mod:`geoaudience.operators.joins`) are broadcast.
+    More are joined by a shuffle on the zone; before it the signals are cut to
+    the areas that hold a fence, broadcast only when they number at most
+    ``area_rows``, so signals far from every location never leave their scan task.
     """
-    narrow = cover.select("grid_cell_id", "location_id", "location_name", "region_name", "proximity_tier")
-    if fits_broadcast(narrow, broadcast_rows):
-        return signals.join(F.broadcast(narrow), "grid_cell_id").select(*MATCH_COLUMNS)
-    touched = narrow.select(coarse_cell(F.col("grid_cell_id")).alias("__coarse")).distinct()
-    if fits_broadcast(touched, prefilter_rows):
-        near = signals.withColumn("__coarse", coarse_cell(F.col("grid_cell_id")))
-        signals = near.join(F.broadcast(touched), "__coarse", "left_semi").drop("__coarse")
-    return signals.join(narrow.hint("merge"), "grid_cell_id").select(*MATCH_COLUMNS)
+    zoned = signals.withColumn("zone_id", geo.coarser_cell("grid_cell_id", geo.DEFAULT_ACCURACY, ZONE_ACCURACY))
+    if fits_broadcast(fences, broadcast_rows):
+        fences = F.broadcast(fences)
+    else:
+        area = geo.coarser_cell("zone_id", ZONE_ACCURACY, AREA_ACCURACY)
+        areas = fences.select(area.alias("__area")).distinct()
+        if fits_broadcast(areas, area_rows):
+            zoned = zoned.withColumn("__area", area).join(F.broadcast(areas), "__area", "left_semi").drop("__area")
+        fences = fences.hint("merge")
+    row, col = geo.cell_row_col_near("grid_cell_id", "lon")
+    s = float(geo.scale(geo.DEFAULT_ACCURACY))
+    center_distance = geo.haversine_m("lat", "lon", (row + 0.5) / F.lit(s), (col + 0.5) / F.lit(s))
+    return (
+        zoned.join(fences, "zone_id")
+        .where(geo.cell_rect_distance_m("lat", "lon", row, col) <= F.col("radius_m"))
+        .withColumn("proximity_tier", geo.proximity_tier(center_distance))
+        .select(*MATCH_COLUMNS)
+    )
 
 
 def _visit_order():
@@ -144,7 +179,7 @@ def _visit_order():
 
 def match_signals(
     signals: DataFrame,
-    cover: DataFrame,
+    fences: DataFrame,
     start=DEFAULT_START,
     end=DEFAULT_END,
     source_type: str = VISIT_SOURCE,
@@ -154,12 +189,16 @@ def match_signals(
     ``visit_sequence`` counts from 1 by ``observation_ts`` (NULL last), then
     cell id.  Repeated signal rows give repeated matches.
     """
-    matches = join_cover(visit_signals(signals, start, end, source_type), cover)
+    matches = stored(join_geofences(visit_signals(signals, start, end, source_type), fences), "matches")
+    # Signals without a time follow by cell, so they are split by cell.
+    bucket = F.when(F.col("observation_ts").isNull(), F.lit(1 << 62) + F.col("grid_cell_id")).otherwise(
+        second_bucket(F.col("observation_ts"))
+    )
     return number_within(
         matches,
         ["device_id", "location_id"],
         _visit_order(),
-        second_bucket(F.col("observation_ts")),
+        bucket,
         "visit_sequence",
     )
 
@@ -189,13 +228,13 @@ def earliest_match(matches: DataFrame) -> DataFrame:
 
 def first_visits(
     signals: DataFrame,
-    cover: DataFrame,
+    fences: DataFrame,
     start=DEFAULT_START,
     end=DEFAULT_END,
     source_type: str = VISIT_SOURCE,
 ) -> DataFrame:
     """Each device's earliest matched signal per location in the window."""
-    return earliest_match(join_cover(visit_signals(signals, start, end, source_type), cover))
+    return earliest_match(join_geofences(visit_signals(signals, start, end, source_type), fences))
 
 
 def visit_rollup(visits: DataFrame) -> DataFrame:
@@ -254,18 +293,18 @@ def audience_sources(audience: DataFrame) -> DataFrame:
     )
 
 
-def location_daily_visitors(signals: DataFrame, cover: DataFrame) -> DataFrame:
+def location_daily_visitors(signals: DataFrame, fences: DataFrame) -> DataFrame:
     """Distinct visiting devices and matches per location and day, whole history."""
-    matches = join_cover(visit_signals(signals), cover).where(F.col("observation_ts").isNotNull())
+    matches = join_geofences(visit_signals(signals), fences).where(F.col("observation_ts").isNotNull())
     return (
         matches.groupBy("location_id", F.to_date("observation_ts").alias("visit_date"))
         .agg(F.count_distinct("device_id").alias("visitors"), F.count(F.lit(1)).alias("signals"))
     )
 
 
-def device_dwell(signals: DataFrame, cover: DataFrame) -> DataFrame:
+def device_dwell(signals: DataFrame, fences: DataFrame) -> DataFrame:
     """Time from first to last matched signal per device, location and day."""
-    matches = join_cover(visit_signals(signals), cover).where(F.col("observation_ts").isNotNull())
+    matches = join_geofences(visit_signals(signals), fences).where(F.col("observation_ts").isNotNull())
     stats = matches.groupBy(
         "device_id", "location_id", F.to_date("observation_ts").alias("visit_date")
     ).agg(
@@ -286,7 +325,7 @@ def device_dwell(signals: DataFrame, cover: DataFrame) -> DataFrame:
 
 def visit_frequency(
     signals: DataFrame,
-    cover: DataFrame,
+    fences: DataFrame,
     start=DEFAULT_START,
     end=DEFAULT_END,
 ) -> DataFrame:
@@ -295,7 +334,7 @@ def visit_frequency(
     The basis of frequency caps: how often each device came back to a store.
     Matches without a time are ignored.
     """
-    matches = join_cover(visit_signals(signals, start, end), cover).where(F.col("observation_ts").isNotNull())
+    matches = join_geofences(visit_signals(signals, start, end), fences).where(F.col("observation_ts").isNotNull())
     return matches.groupBy("device_id", "location_id").agg(
         F.count_distinct(F.to_date("observation_ts")).alias("visit_days"),
         F.count(F.lit(1)).alias("signals"),
@@ -312,7 +351,7 @@ def _gap_us(earlier, later):
     return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})")
 
 
-def dwell_sessions(signals: DataFrame, cover: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def dwell_sessions(signals: DataFrame, fences: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visit sessions per device and location: matches no more than ``gap_seconds`` apart.
 
     Sessions are found inside (device, location, hour) buckets and stitched
@@ -321,7 +360,8 @@ def dwell_sessions(signals: DataFrame, cover: DataFrame, gap_seconds: int = SESS
     Matches without a time are ignored.
     """
     gap_us = int(gap_seconds) * 1_000_000
-    matches = join_cover(visit_signals(signals), cover).where(F.col("observation_ts").isNotNull())
+    timed = join_geofences(visit_signals(signals), fences).where(F.col("observation_ts").isNotNull())
+    matches = stored(timed.select("device_id", "location_id", "observation_ts"), "timed_matches")
     keyed = matches.select(
         F.struct("device_id", "location_id").alias("__grp"),
         (second_bucket(F.col("observation_ts")) / 3600).cast("long").alias("__hour"),
@@ -393,9 +433,8 @@ def campaign_delivery(
     """
     spark = locations.sparkSession
     write_clustered(geofence_cover(locations), f"{out_dir}/cover", "grid_cell_id", "location_id")
-    cover = spark.read.parquet(f"{out_dir}/cover")
     write_clustered(
-        match_signals(signals, cover, start, end),
+        match_signals(signals, geofences(locations), start, end),
         f"{out_dir}/matches",
         "device_id",
         "location_id",
@@ -422,52 +461,57 @@ def run_geofence_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_match_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return match_signals(signals, geofence_cover(locations))
+    return match_signals(signals, geofences(locations))
 
 
 def run_first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return first_visits(signals, geofence_cover(locations))
+    return first_visits(signals, geofences(locations))
 
 
 def run_visit_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return visit_rollup(first_visits(signals, geofence_cover(locations)))
+    return visit_rollup(first_visits(signals, geofences(locations)))
 
 
-def run_campaign_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals, segments = _tables(
         spark, tables_dir, "target_locations", "device_signals", "device_segments"
     )
-    return campaign_audience(first_visits(signals, geofence_cover(locations)), segments)
+    return campaign_audience(first_visits(signals, geofences(locations)), segments)
+
+
+def run_campaign_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the published audience table and return it."""
+    return replace_table(_audience(spark, tables_dir), output_dir(spark, "campaign_audience") + "/audience")
 
 
 def run_audience_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audience_sources(run_campaign_audience(spark, tables_dir))
+    return audience_sources(_audience(spark, tables_dir))
 
 
 def run_location_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return location_daily_visitors(signals, geofence_cover(locations))
+    return location_daily_visitors(signals, geofences(locations))
 
 
 def run_device_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return device_dwell(signals, geofence_cover(locations))
+    return device_dwell(signals, geofences(locations))
 
 
 def run_visit_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return visit_frequency(signals, geofence_cover(locations))
+    return visit_frequency(signals, geofences(locations))
 
 
 def run_dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals = _tables(spark, tables_dir, "target_locations", "device_signals")
-    return dwell_sessions(signals, geofence_cover(locations))
+    return dwell_sessions(signals, geofences(locations))
 
 
 def run_campaign_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     locations, signals, segments = _tables(
         spark, tables_dir, "target_locations", "device_signals", "device_segments"
     )
-    return campaign_delivery(locations, signals, segments, new_run_dir(spark, "campaign_delivery"))
+    return campaign_delivery(locations, signals, segments, output_dir(spark, "campaign_delivery"))

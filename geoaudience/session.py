@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _PACKAGE_FOLDER = "geoaudience"
+# Folder under which jobs keep their published tables from run to run.
+OUTPUT_ROOT_SETTING = "spark.geoaudience.outputRoot"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,6 +51,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{_PACKAGE_FOLDER}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` publishes: its folder under the output root, or a fresh one if none is set."""
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None)
+    return f"{root.rstrip('/')}/{job}" if root else new_run_dir(spark, job)
+
+
 # Session settings recommended for the jobs on a large cluster (tens of TB of
 # signals, hundreds to thousands of executors).  The library never applies them
 # itself -- the caller owns the session -- but every job is designed around them.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoaudience.session import new_run_dir
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` stored as Parquet under ``root``."""
@@ -29,6 +31,12 @@ def write_clustered(df: DataFrame, path: str, key: str, *tie_breakers: str, mode
     df.repartitionByRange(*[F.col(c) for c in cols]).sortWithinPartitions(*cols).write.mode(mode).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df`` (``CREATE OR REPLACE``)."""
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` (``CREATE OR REPLACE``); return it as stored."""
     df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back, for plans that use it more than once."""
+    return replace_table(df, new_run_dir(df.sparkSession, name))

@@ -25,13 +25,13 @@ from geoaudience.plans.delivery import (
     DEFAULT_END,
     DEFAULT_START,
     MATCH_COLUMNS,
-    geofence_cover,
-    join_cover,
+    geofences,
+    join_geofences,
     visit_signals,
 )
 from geoaudience.plans.signals import SIGNAL_COLUMNS, quarantine_reason
 from geoaudience.session import new_run_dir
-from geoaudience.sources.tables import read_table, table_path
+from geoaudience.sources.tables import read_table, replace_table, table_path
 from geoaudience.streaming.sinks import keyed_update_sink, read_latest
 
 
@@ -213,9 +213,9 @@ def read_impression_counts(spark: SparkSession, root: str) -> DataFrame:
 VISIT_KEYS = ["device_id", "location_id"]
 
 
-def first_visit_updates(signals: DataFrame, cover: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def first_visit_updates(signals: DataFrame, fences: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Earliest match per device and location, re-emitted when an earlier signal arrives."""
-    matches = join_cover(visit_signals(signals, start, end), cover)
+    matches = join_geofences(visit_signals(signals, start, end), fences)
     first = F.min(
         F.struct(
             F.col("observation_ts").isNull().alias("no_ts"),
@@ -238,9 +238,9 @@ def first_visit_updates(signals: DataFrame, cover: DataFrame, start=DEFAULT_STAR
 
 
 def start_first_visits(
-    signals: DataFrame, cover: DataFrame, out: str, checkpoint: str, available_now: bool = True
+    signals: DataFrame, fences: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    updates = first_visit_updates(signals, cover)
+    updates = first_visit_updates(signals, fences)
     writer = updates.writeStream.outputMode("update").foreachBatch(keyed_update_sink(out))
     return _run(writer, checkpoint, available_now)
 
@@ -292,9 +292,10 @@ def run_streaming_cell_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_streaming_first_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "streaming_first_visits")
-    cover = geofence_cover(read_table(spark, tables_dir, "target_locations"))
+    # Stored once, so that a micro-batch reads the fences and does not build them again.
+    fences = replace_table(geofences(read_table(spark, tables_dir, "target_locations")), f"{root}/fences")
     start_first_visits(
-        _signal_stream(spark, tables_dir), cover, f"{root}/out", f"{root}/checkpoint"
+        _signal_stream(spark, tables_dir), fences, f"{root}/out", f"{root}/checkpoint"
     ).awaitTermination()
     return read_latest(spark, f"{root}/out", VISIT_KEYS, MATCH_COLUMNS)
 

@@ -23,13 +23,13 @@ def test_delivery_writes_cover_matches_and_audience(spark, sf0001):
     locations, signals, segments = (_read(spark, sf0001, n) for n in ("target_locations", "device_signals",
                                                                         "device_segments"))
     report = delivery.campaign_delivery(locations, signals, segments, out)
-    assert _rows(report) == _rows(delivery.visit_rollup(delivery.first_visits(signals, delivery.geofence_cover(locations))))
+    assert _rows(report) == _rows(delivery.visit_rollup(delivery.first_visits(signals, delivery.geofences(locations))))
     cover = spark.read.parquet(f"{out}/cover")
     assert _rows(cover) == _rows(delivery.geofence_cover(locations))
     matches = spark.read.parquet(f"{out}/matches")
-    assert _rows(matches) == _rows(delivery.match_signals(signals, delivery.geofence_cover(locations)))
+    assert _rows(matches) == _rows(delivery.match_signals(signals, delivery.geofences(locations)))
     audience = spark.read.parquet(f"{out}/audience")
-    want = delivery.campaign_audience(delivery.first_visits(signals, delivery.geofence_cover(locations)), segments)
+    want = delivery.campaign_audience(delivery.first_visits(signals, delivery.geofences(locations)), segments)
     assert _rows(audience) == _rows(want)
 
 

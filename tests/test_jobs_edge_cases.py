@@ -62,11 +62,11 @@ def test_first_visit_ties_go_to_lower_cell_and_null_time_last(spark):
         ("d4", t, dt.date(2024, 2, 5), cells[0], "primary", None, None),
     ]
     signals = spark.createDataFrame(rows, SIGNAL_SCHEMA)
-    got = {r["device_id"]: r for r in delivery.first_visits(signals, cover).collect()}
+    got = {r["device_id"]: r for r in delivery.first_visits(signals, delivery.geofences(locs)).collect()}
     assert set(got) == {"d1", "d2"}
     assert got["d1"]["grid_cell_id"] == cells[1] and got["d1"]["observation_ts"] == t
     assert got["d2"]["observation_ts"] is None
-    numbered = delivery.match_signals(signals, cover).where(F.col("device_id") == "d1")
+    numbered = delivery.match_signals(signals, delivery.geofences(locs)).where(F.col("device_id") == "d1")
     order = [r["grid_cell_id"] for r in numbered.orderBy("visit_sequence").collect()]
     assert order == [cells[1], cells[2], cells[0]]
 
@@ -280,17 +280,34 @@ def test_weekly_validation_with_bound_parameters_matches(spark, sf001):
     assert bound == plain
 
 
-def test_large_cover_path_gives_the_same_matches(spark, sf0001):
+def test_many_fences_are_joined_by_a_shuffle_with_the_same_matches(spark, sf0001):
     signals = spark.read.parquet(f"{sf0001}/device_signals.parquet")
-    cover = delivery.geofence_cover(spark.read.parquet(f"{sf0001}/target_locations.parquet"))
+    fences = delivery.geofences(spark.read.parquet(f"{sf0001}/target_locations.parquet"))
     primary = delivery.visit_signals(signals)
-    small = delivery.join_cover(primary, cover)
-    large = delivery.join_cover(primary, cover, broadcast_rows=10)
+    small = delivery.join_geofences(primary, fences)
+    large = delivery.join_geofences(primary, fences, broadcast_rows=10)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
     plan = large._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
 
 
+def test_signals_match_a_location_exactly_in_the_cells_of_its_cover(spark):
+    spots = [(40.7, -74.0), (64.1, 21.9), (-33.9, 179.9999), (10.0, -180.0), (0.00001, 0.00001), (85.0, 180.0)]
+    locs = spark.createDataFrame(
+        [(i, 1, 1, lat, lon, 0, f"s{i}", "c", "a", None, "x", "Y", "1", "r") for i, (lat, lon) in enumerate(spots)],
+        _locations(spark).schema,
+    )
+    cover = delivery.geofence_cover(locs)
+    # Every covered cell, its neighbours, and ids outside the grid.
+    near = cover.select(F.explode(F.array(*[F.col("grid_cell_id") + d for d in (-3_600_000, -1, 0, 1, 3_600_000)])))
+    cells = near.distinct().union(spark.createDataFrame([(-1,), (0,), (1 << 60,)], "c long")).toDF("grid_cell_id")
+    signals = cells.select(F.lit("d").alias("device_id"), F.lit(None).cast("timestamp_ntz").alias("observation_ts"), "grid_cell_id")
+    columns = ["grid_cell_id", "location_id", "proximity_tier"]
+    got = delivery.join_geofences(signals, delivery.geofences(locs)).select(*columns).collect()
+    want = cover.select(*columns).collect()
+    assert len(want) > 1000 and sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_household_components_follow_codes_and_parcels(spark):
     postal = spark.createDataFrame(
         [("A", 10, "primary"), ("A", 20, "supplementary"), ("B", 20, "primary"), ("B", 30, "primary"),
@@ -347,7 +364,7 @@ def test_dwell_sessions_stitch_across_hours(spark):
     rows.append(("d1", None, dt.date(2024, 3, 5), cell, "primary", None, None))
     got = sorted(
         (r["session_start"], r["session_end"], r["signals"], r["dwell_seconds"])
-        for r in delivery.dwell_sessions(spark.createDataFrame(rows, SIGNAL_SCHEMA), cover).collect()
+        for r in delivery.dwell_sessions(spark.createDataFrame(rows, SIGNAL_SCHEMA), delivery.geofences(locs)).collect()
     )
     assert got == [
         (_ts(times[0]), _ts(times[1]), 2, 1200),

@@ -55,7 +55,7 @@ def test_no_python_and_no_all_pairs(spark, sf0001, runner):
 
 
 def test_delivery_window_reaches_the_scan(spark, sf0001):
-    plan = _plan(delivery.run_match_signals(spark, sf0001))
+    plan = _plan(delivery.run_first_visits(spark, sf0001))
     assert "GreaterThanOrEqual(observation_date,2024-03-01)" in plan
     assert "LessThanOrEqual(observation_date,2024-03-31)" in plan
     assert "EqualTo(source_type,primary)" in plan

@@ -70,7 +70,7 @@ def test_first_visit_is_corrected_when_an_earlier_signal_arrives(spark):
 
     def run():
         stream = jobs.file_stream(spark, f"{root}/in/*/*.parquet", stream_schema, files_per_batch=1)
-        jobs.start_first_visits(stream, cover, f"{root}/out", f"{root}/ck").awaitTermination()
+        jobs.start_first_visits(stream, delivery.geofences(locations), f"{root}/out", f"{root}/ck").awaitTermination()
         return read_latest(spark, f"{root}/out", jobs.VISIT_KEYS, delivery.MATCH_COLUMNS)
 
     assert run().first()["observation_ts"] == dt.datetime(2024, 3, 9, 12, 0)
