@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from geoaudience.plans import (
+    audiences,
     campaigns,
     daily,
     delivery,
@@ -28,12 +29,13 @@ from geoaudience.plans import (
     sketches,
     transfers,
 )
+from geoaudience.session import OUTPUT_ROOT_SETTING
 from geoaudience.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removeprefix("run_"): fn
-    for module in (campaigns, daily, delivery, graphs, households, lists, parcels, signals, sketches, transfers,
-                   streaming)
+    for module in (audiences, campaigns, daily, delivery, graphs, households, lists, parcels, signals, sketches,
+                   transfers, streaming)
     for name, fn in vars(module).items()
     if name.startswith("run_") and callable(fn)
 }
@@ -44,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--out", help="write the result as Parquet here (replaced)")
+    parser.add_argument("--output-root", help="folder in which jobs keep their published tables from run to run")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -57,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    if args.output_root:
+        spark.conf.set(OUTPUT_ROOT_SETTING, args.output_root)
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -26,6 +26,20 @@ def smallest_per_key(source: DataFrame, key: str, value: str, out: str) -> DataF
     )
 
 
+def left_join_spreading_nulls(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` in which rows with a NULL key are spread over all tasks.
+
+    They match nothing, but a join on the key alone would send them all to one
+    task.  A second join column, 0 for every real key, differs among them.
+    """
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0))
+    # Zero for every key, in a form the optimizer does not fold into a constant.
+    zero = F.pmod(F.xxhash64(key), F.lit(1))
+    return df.withColumn("__spread", spread).join(
+        lookup.withColumn("__spread", zero), [key, "__spread"], "left"
+    ).drop("__spread")
+
+
 def fill_from(
     df: DataFrame,
     key: str,
@@ -38,10 +52,6 @@ def fill_from(
 
     Existing values never change; a NULL key never matches.
     """
-    reduced = smallest_per_key(lookup, lookup_key, lookup_value, "__fill").withColumnRenamed(
-        lookup_key, "__fill_key"
-    )
-    joined = df.join(reduced, df[key] == reduced["__fill_key"], "left")
-    return joined.withColumn(target, F.coalesce(F.col(target), F.col("__fill"))).drop(
-        "__fill", "__fill_key"
-    )
+    reduced = smallest_per_key(lookup, lookup_key, lookup_value, "__fill").withColumnRenamed(lookup_key, key)
+    joined = left_join_spreading_nulls(df, reduced, key)
+    return joined.withColumn(target, F.coalesce(F.col(target), F.col("__fill"))).select(*df.columns)

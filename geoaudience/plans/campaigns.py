@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoaudience.session import new_run_dir
+from geoaudience.session import output_dir
 from geoaudience.sources.tables import read_table
 
 # Campaign status that counts as active (compared exactly).
@@ -284,13 +284,13 @@ def _performance(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 
 
 def run_campaign_performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "campaign_report") + "/monthly_performance"
+    path = output_dir(spark, "campaign_report") + "/monthly_performance"
     append_report(_performance(spark, tables_dir, DEFAULT_AS_OF), path)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
 def run_campaign_report_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = new_run_dir(spark, "campaign_report_partitioned") + "/monthly_performance"
+    path = output_dir(spark, "campaign_report_partitioned") + "/monthly_performance"
     for as_of in ("2024-04-15", "2024-04-30", "2024-04-15"):
         write_report_partition(_performance(spark, tables_dir, as_of), path)
     return read_report(spark, path)

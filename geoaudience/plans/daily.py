@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaudience.plans.signals import cell_stats
-from geoaudience.session import ensure_checkpoint_dir, new_run_dir
-from geoaudience.sources.files import overwrite_partitions, path_exists, touch
+from geoaudience.session import ensure_checkpoint_dir, output_dir
+from geoaudience.sources.files import gather_partitions, overwrite_partitions, path_exists, read_or_empty, touch
 from geoaudience.sources.tables import read_table
 
 DAY_STATS_COLUMNS = ["grid_cell_id", "unique_devices", "total_signals", "first_seen", "last_seen"]
+DAY_STATS_SCHEMA = (
+    "grid_cell_id BIGINT, unique_devices BIGINT, total_signals BIGINT, "
+    "first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ"
+)
 DEFAULT_RUN_DATE = "2024-03-15"
 
 
@@ -102,11 +106,12 @@ def daily_backfill(signals: DataFrame, output_root: str, date_column: str = "obs
 
 def read_backfill(spark: SparkSession, output_root: str) -> DataFrame:
     """The whole daily output with ``dt`` as ``observation_date``."""
-    df = spark.read.parquet(output_root)
-    return df.select(F.col("dt").cast("date").alias("observation_date"), *DAY_STATS_COLUMNS)
+    df = read_or_empty(spark, output_root, f"{DAY_STATS_SCHEMA}, dt DATE")
+    return df.select(F.col("dt").alias("observation_date"), *DAY_STATS_COLUMNS)
 
 
 EVENT_STATS_COLUMNS = ["event_date", *DAY_STATS_COLUMNS]
+EVENT_STATS_SCHEMA = f"{DAY_STATS_SCHEMA}, event_date DATE"
 
 
 def _arrival_marker(root: str, day) -> str:
@@ -142,14 +147,10 @@ def merge_arrival_days(signals: DataFrame, root: str, days) -> list:
     )
     touched = [r[0] for r in arrived.select("event_date").distinct().collect()]
     if touched:
-        merged = arrived
-        if path_exists(spark, state_path):
-            kept = spark.read.parquet(state_path).where(
-                F.col("event_date").isin([_day(d) for d in touched])
-                & ~F.col("arrival_date").isin([_day(d) for d in todo])
-            )
-            merged = kept.select(*arrived.columns).unionByName(arrived).checkpoint(eager=True)
-        overwrite_partitions(merged, state_path, "event_date")
+        # Each arrival day has its own folders, so other days' state stays as it is.
+        overwrite_partitions(
+            gather_partitions(arrived, "event_date", "arrival_date"), state_path, "event_date", "arrival_date"
+        )
         current = spark.read.parquet(state_path).where(F.col("event_date").isin([_day(d) for d in touched]))
         stats = current.groupBy("event_date", "grid_cell_id").agg(
             F.count_distinct("device_id").alias("unique_devices"),
@@ -157,17 +158,14 @@ def merge_arrival_days(signals: DataFrame, root: str, days) -> list:
             F.min("first_ts").alias("first_seen"),
             F.max("last_ts").alias("last_seen"),
         )
-        overwrite_partitions(stats, stats_path, "event_date")
+        overwrite_partitions(gather_partitions(stats, "event_date"), stats_path, "event_date")
     for d in todo:
         touch(spark, _arrival_marker(root, d))
     return todo
 
 
 def read_event_stats(spark: SparkSession, root: str) -> DataFrame:
-    df = spark.read.parquet(f"{root}/stats")
-    return df.withColumn("event_date", F.col("event_date").cast("date")).withColumn(
-        "total_signals", F.col("total_signals").cast("long")
-    ).select(*EVENT_STATS_COLUMNS)
+    return read_or_empty(spark, f"{root}/stats", EVENT_STATS_SCHEMA).select(*EVENT_STATS_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -176,7 +174,7 @@ def read_event_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def run_daily_partition_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     signals = read_table(spark, tables_dir, "device_signals")
-    out = new_run_dir(spark, "daily_cells")
+    out = output_dir(spark, "daily_cells")
     daily_partition_run(signals, out, DEFAULT_RUN_DATE)
     daily_partition_run(signals, out, DEFAULT_RUN_DATE)
     return read_day(spark, out, DEFAULT_RUN_DATE)
@@ -184,7 +182,7 @@ def run_daily_partition_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     signals = read_table(spark, tables_dir, "device_signals")
-    out = new_run_dir(spark, "daily_backfill")
+    out = output_dir(spark, "daily_backfill")
     daily_backfill(signals, out)
     daily_backfill(signals, out)
     return read_backfill(spark, out)
@@ -192,7 +190,7 @@ def run_daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_event_day_stats_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     signals = read_table(spark, tables_dir, "device_signals")
-    root = new_run_dir(spark, "event_day_stats")
+    root = output_dir(spark, "event_day_stats")
     days = arrival_days(signals)
     for start in range(0, len(days), 7):
         merge_arrival_days(signals, root, days[start : start + 7])

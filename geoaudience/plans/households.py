@@ -21,9 +21,9 @@ from geoaudience.functions.text import (
     trim_upper,
 )
 from geoaudience.operators.sequence import number_globally
-from geoaudience.operators.updates import fill_from, update_where
-from geoaudience.session import new_run_dir
-from geoaudience.sources.tables import read_table
+from geoaudience.operators.updates import fill_from, left_join_spreading_nulls, update_where
+from geoaudience.session import output_dir
+from geoaudience.sources.tables import read_table, replace_table
 
 RECORD_COLUMNS = [
     "household_id",
@@ -68,7 +68,7 @@ def provider_lookup(postal_households: DataFrame) -> DataFrame:
 
 def household_match(records: DataFrame, postal_households: DataFrame) -> DataFrame:
     """Fill NULL household ids by postal code: primary provider first, then supplementary."""
-    joined = records.join(provider_lookup(postal_households), "postal_code_ext", "left")
+    joined = left_join_spreading_nulls(records, provider_lookup(postal_households), "postal_code_ext")
     return joined.withColumn(
         "household_id", F.coalesce("household_id", "__primary", "__supplementary")
     ).select(*RECORD_COLUMNS)
@@ -134,9 +134,7 @@ def household_graph_build(
     spark = records.sparkSession
     matched = household_match(postal_code_extend(records), postal_households)
     parcel_link(matched, parcels).write.mode("overwrite").parquet(f"{out_dir}/household_records")
-    household_mint_ids(matched, postal_households).write.mode("errorifexists").parquet(
-        f"{out_dir}/new_households"
-    )
+    replace_table(household_mint_ids(matched, postal_households), f"{out_dir}/new_households")
     return spark.read.parquet(f"{out_dir}/household_records")
 
 
@@ -192,12 +190,13 @@ def run_parcel_link(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_household_mint_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, postal, _ = _inputs(spark, tables_dir)
-    return household_mint_ids(household_match(postal_code_extend(records), postal), postal)
+    minted = household_mint_ids(household_match(postal_code_extend(records), postal), postal)
+    return replace_table(minted, output_dir(spark, "household_mint_ids") + "/new_households")
 
 
 def run_household_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, postal, parcels = _inputs(spark, tables_dir)
-    return household_graph_build(records, postal, parcels, new_run_dir(spark, "household_graph"))
+    return household_graph_build(records, postal, parcels, output_dir(spark, "household_graph"))
 
 
 def run_address_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ reuses the geofence expansion so points are covered without clipping.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from geoaudience.functions import geo
 from geoaudience.functions.text import differs_blank_as_null, greatest_strict
 from geoaudience.operators.geofence import expand_to_cells
-from geoaudience.session import new_run_dir
+from geoaudience.session import output_dir
 from geoaudience.sources.catalog import add_column_if_missing, create_table_as, truncate_reload
 from geoaudience.sources.tables import read_table
 
@@ -132,15 +131,14 @@ def cell_map_distance_audit(cell_map: DataFrame, points: DataFrame) -> DataFrame
     )
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+LISTS_TABLE = "synced_location_lists"
+GRID_MAP_REBUILD_TABLE = "grid_cell_map_rebuild"
 
 
 def store_lists_table(lists: DataFrame, location: str) -> str:
-    """Store ``lists`` as a catalog table at ``location``; return its name."""
-    name = _table_name("location_lists")
-    create_table_as(lists, name, location)
-    return name
+    """Store ``lists`` as the catalog table at ``location``, replacing it; return its name."""
+    create_table_as(lists, LISTS_TABLE, location, replace=True)
+    return LISTS_TABLE
 
 
 def evolve_lists_table(spark: SparkSession, name: str) -> DataFrame:
@@ -151,9 +149,8 @@ def evolve_lists_table(spark: SparkSession, name: str) -> DataFrame:
 
 def create_grid_map_table(spark: SparkSession, location: str) -> str:
     """An empty grid-map rebuild table with the map's schema."""
-    name = _table_name("grid_cell_map_rebuild")
-    create_table_as(spark.createDataFrame([], GRID_MAP_SCHEMA), name, location)
-    return name
+    create_table_as(spark.createDataFrame([], GRID_MAP_SCHEMA), GRID_MAP_REBUILD_TABLE, location, replace=True)
+    return GRID_MAP_REBUILD_TABLE
 
 
 def location_list_maintenance(
@@ -208,7 +205,7 @@ def run_unmapped_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_grid_map_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = new_run_dir(spark, "grid_map_rebuild")
+    out_dir = output_dir(spark, "grid_map_rebuild")
     name = create_grid_map_table(spark, f"{out_dir}/grid_cell_map_rebuild")
     return truncate_reload(grid_map_rebuild(read_table(spark, tables_dir, "target_locations")), name)
 
@@ -220,7 +217,7 @@ def run_cell_map_distance_audit(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_add_column_if_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = new_run_dir(spark, "add_column")
+    out_dir = output_dir(spark, "add_column")
     name = store_lists_table(read_table(spark, tables_dir, "location_lists"), f"{out_dir}/location_lists")
     evolve_lists_table(spark, name)
     return evolve_lists_table(spark, name)
@@ -232,6 +229,6 @@ def run_location_list_maintenance(spark: SparkSession, tables_dir: str) -> DataF
         read_table(spark, tables_dir, "list_feed"),
         read_table(spark, tables_dir, "target_locations"),
         read_table(spark, tables_dir, "grid_cell_map"),
-        new_run_dir(spark, "location_list_maintenance"),
+        output_dir(spark, "location_list_maintenance"),
     )
 

@@ -77,10 +77,9 @@ def resolve_location(signals: DataFrame, parcels: DataFrame, radius_m: float = P
 
 
 def _resolved_signals(signals: DataFrame, parcels: DataFrame, source_type: str = RESOLVED_SOURCE) -> DataFrame:
-    resolution = resolve_location(signals, parcels)
-    primary = signals.where(
-        (F.col("source_type") == source_type) & F.col("grid_cell_id").isNotNull()
-    ).select("device_id", "observation_ts", "observation_date", "grid_cell_id")
+    used = signals.where((F.col("source_type") == source_type) & F.col("grid_cell_id").isNotNull())
+    resolution = resolve_location(used, parcels)
+    primary = used.select("device_id", "observation_ts", "observation_date", "grid_cell_id")
     # The resolution ends in an aggregation, so adaptive execution measures it
     # and broadcasts it at run time when it is small.
     return primary.join(resolution, "grid_cell_id")
@@ -122,8 +121,10 @@ def device_households(signals: DataFrame, parcels: DataFrame) -> DataFrame:
     linked = _resolved_signals(signals, parcels).join(owners, "parcel_id")
     return linked.groupBy("device_id", "household_id").agg(
         F.count(F.lit(1)).alias("signals"),
-        F.count_distinct("parcel_id").alias("parcels"),
-        F.count_distinct("observation_date").alias("days"),
+        # Sets of a household's parcels and of days stay small, and unlike two
+        # distinct counts they do not multiply the rows.
+        F.size(F.collect_set("parcel_id")).cast("long").alias("parcels"),
+        F.size(F.collect_set("observation_date")).cast("long").alias("days"),
     )
 
 

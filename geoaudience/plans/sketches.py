@@ -1,7 +1,7 @@
 """Approximate reach, quantiles and heavy hitters with bounded memory.
 
-* Distinct devices per cell: HyperLogLog++ (``approx_count_distinct``) with a
-  1% relative standard deviation.
+* Distinct devices per cell: DataSketches HLL sketches with an error of about
+  0.8%, which take only a few bytes for the many cells with few devices.
 * Campaign reach: DataSketches HLL sketches per campaign and day.  Sketches
   are mergeable, so the all-days reach is a union of the daily sketches, not
   a second pass over the impressions; they can be stored and rolled up later.
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from geoaudience.sources.tables import read_table
 
-# Relative standard deviation of the per-cell distinct-device estimate.
-CELL_REACH_RSD = 0.01
+# log2 of the number of HLL buckets of a cell's sketch (about 0.8% error).
+CELL_REACH_LG_K = 14
 # log2 of the number of HLL buckets of a campaign reach sketch (about 0.8% error).
 REACH_SKETCH_LG_K = 14
 # Rank accuracy of the activity quantiles (1 / accuracy of the count).
@@ -31,13 +31,13 @@ HEAVY_SHARE = 0.01
 HEAVY_SUPPORT = 0.009
 
 
-def approx_cell_reach(signals: DataFrame, rsd: float = CELL_REACH_RSD) -> DataFrame:
+def approx_cell_reach(signals: DataFrame, lg_k: int = CELL_REACH_LG_K) -> DataFrame:
     """Estimated distinct devices and exact signal count per cell."""
     return (
         signals.where(F.col("grid_cell_id").isNotNull())
         .groupBy("grid_cell_id")
         .agg(
-            F.approx_count_distinct("device_id", rsd).cast("double").alias("approx_devices"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_k)).cast("double").alias("approx_devices"),
             F.count(F.lit(1)).alias("signals"),
         )
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaudience.plans.signals import SIGNAL_COLUMNS
-from geoaudience.session import new_run_dir
+from geoaudience.session import output_dir
 from geoaudience.sources.catalog import create_table_as
 from geoaudience.sources.files import (
     Field,
@@ -26,6 +26,7 @@ from geoaudience.sources.files import (
     export_csv_single,
     export_tsv_chunked,
     export_tsv_plain,
+    gather_partitions,
     load_delimited,
     overwrite_partitions,
     read_csv,
@@ -67,14 +68,16 @@ def daily_observation_counts(
 
     Stages the counts as one gzipped headerless TSV under a fresh stage path,
     replaces the target with the typed empty table, loads the staged file
-    (bad rows skipped) clustered by device id, and clears the stage.
+    clustered by device id, and clears the stage.  Bad rows are kept with a
+    reason beside the table, in ``<table_location>_rejected``.
     """
     spark = signals.sparkSession
     stage = f"{stage_root.rstrip('/')}/transfer_{int(time.time())}_{uuid.uuid4().hex[:8]}"
     export_tsv_plain(observation_counts(signals, event_date), stage, single_file=True)
     empty = spark.createDataFrame([], schema_of(TRANSFER_FIELDS))
     create_table_as(empty, table_name, table_location, replace=True)
-    accepted, _rejected = load_delimited(spark, stage, TRANSFER_FIELDS)
+    accepted, rejected = load_delimited(spark, stage, TRANSFER_FIELDS)
+    rejected.write.mode("overwrite").parquet(f"{table_location.rstrip('/')}_rejected")
     clustered = ["device_id", "campaign_id", "event_date", "metadata"]
     accepted.repartitionByRange(*clustered).sortWithinPartitions(*clustered).write.insertInto(table_name)
     delete_own_output(spark, stage)
@@ -110,34 +113,33 @@ def export_audience_csv(segments: DataFrame, root: str, export_date=None) -> Dat
 
 
 def run_daily_observation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_run_dir(spark, "daily_observations")
-    name = f"daily_observations_{uuid.uuid4().hex[:10]}"
+    out = output_dir(spark, "daily_observations")
     return daily_observation_counts(
-        read_table(spark, tables_dir, "device_signals"), f"{out}/stage", name, f"{out}/daily_observations"
+        read_table(spark, tables_dir, "device_signals"), f"{out}/stage", "daily_observations", f"{out}/daily_observations"
     )
 
 
 def run_export_audience_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return export_audience_csv(read_table(spark, tables_dir, "device_segments"), new_run_dir(spark, "audience_csv"))
+    return export_audience_csv(read_table(spark, tables_dir, "device_segments"), output_dir(spark, "audience_csv"))
 
 
 def run_export_tsv_chunked(spark: SparkSession, tables_dir: str) -> DataFrame:
     signals = read_table(spark, tables_dir, "device_signals")
-    target = new_run_dir(spark, "signals_tsv")
+    target = output_dir(spark, "signals_tsv")
     export_tsv_chunked(signals, target, lines=1_000_000)
     return read_tsv(spark, target, signals.schema, header=True)
 
 
 def run_export_tsv_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     impressions = read_table(spark, tables_dir, "impressions")
-    target = new_run_dir(spark, "impressions_tsv")
+    target = output_dir(spark, "impressions_tsv")
     export_tsv_plain(impressions, target)
     return read_tsv(spark, target, impressions.schema, header=False)
 
 
 def run_write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     signals = read_table(spark, tables_dir, "device_signals")
-    path = new_run_dir(spark, "signals_by_date")
+    path = output_dir(spark, "signals_by_date")
     write_partitioned(signals, path, "observation_date")
     write_partitioned(signals, path, "observation_date")
     return read_partitioned(spark, path, SIGNAL_COLUMNS, "observation_date", "date")
@@ -149,9 +151,9 @@ REPLACED_DATES = ("2024-03-10", "2024-03-11", "2024-03-12")
 
 def run_overwrite_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     signals = read_table(spark, tables_dir, "device_signals")
-    path = new_run_dir(spark, "signals_by_date")
+    path = output_dir(spark, "signals_by_date")
     write_partitioned(signals, path, "observation_date")
     days = [F.lit(d).cast("date") for d in REPLACED_DATES]
     replacement = signals.where(F.col("observation_date").isin(days)).dropDuplicates()
-    overwrite_partitions(replacement, path, "observation_date")
+    overwrite_partitions(gather_partitions(replacement, "observation_date"), path, "observation_date")
     return read_partitioned(spark, path, SIGNAL_COLUMNS, "observation_date", "date")

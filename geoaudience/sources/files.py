@@ -289,14 +289,34 @@ def schema_of(fields: list[Field]) -> StructType:
 # Partitioned Parquet
 
 
+def gather_partitions(df: DataFrame, *columns: str) -> DataFrame:
+    """Put rows of one folder into few tasks, and a large folder into several.
+
+    Without this every task opens a file in every folder.  Rows are dealt by
+    ranges of (columns, row hash), so there are at most as many files as tasks
+    and folders together, and no folder has to pass through one task.
+    """
+    return df.repartitionByRange(*columns, F.xxhash64(*df.columns))
+
+
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Overwrite ``path`` entirely with one folder per value of ``column``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+    gather_partitions(df, column).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+
+
+def overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Replace only the partitions by ``columns`` present in ``df``; keep all others.
+
+    Rows are written as they are dealt; see :func:`gather_partitions`.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace only the ``column`` partitions present in ``df``; keep all others."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: list[str], column: str, data_type: str) -> DataFrame:

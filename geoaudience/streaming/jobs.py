@@ -31,6 +31,7 @@ from geoaudience.plans.delivery import (
 )
 from geoaudience.plans.signals import SIGNAL_COLUMNS, quarantine_reason
 from geoaudience.session import new_run_dir
+from geoaudience.sources.files import path_exists
 from geoaudience.sources.tables import read_table, replace_table, table_path
 from geoaudience.streaming.sinks import keyed_update_sink, read_latest
 
@@ -102,7 +103,11 @@ def read_keyed_stats(
 ) -> DataFrame:
     """Current totals joined with current distinct counts (0 where a key has none)."""
     totals = read_latest(spark, f"{root}/totals", keys, [*keys, *total_columns])
-    counts = read_latest(spark, f"{root}/distinct", keys, [*keys, distinct_name])
+    if path_exists(spark, f"{root}/distinct"):
+        counts = read_latest(spark, f"{root}/distinct", keys, [*keys, distinct_name])
+    else:
+        # No value to count has arrived yet.
+        counts = totals.select(*keys, F.lit(0).cast("long").alias(distinct_name)).where(F.lit(False))
     key = F.struct(*keys).alias("__k")
     joined = totals.select(key, *total_columns).join(counts.select(key, distinct_name), "__k", "left")
     return joined.select(

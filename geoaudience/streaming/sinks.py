@@ -2,8 +2,8 @@
 
 Structured Streaming emits, in update mode, the new value of every key a
 micro-batch changed.  :func:`keyed_update_sink` appends those rows to a
-Parquet log partitioned by ``batch_id``, writing each batch with a dynamic
-partition overwrite, so a batch replayed after a failure replaces its own
+Parquet log partitioned by ``batch_id``, each batch overwriting its own
+folder, so a batch replayed after a failure replaces its own
 output instead of adding to it.  :func:`read_latest` returns the current
 value of every key: the row from the latest batch that touched it (an
 aggregation, so it is reduced map-side).  :func:`compact` rewrites the log as
@@ -24,13 +24,8 @@ def keyed_update_sink(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that logs each batch's updated rows under ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
+        # Written as a folder of its own, a batch without rows still leaves its columns.
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
 
     return write
 

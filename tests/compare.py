@@ -22,6 +22,7 @@ TABLES = [
     "household_records",
     "postal_households",
     "parcels",
+    "device_pings",
 ]
 
 
