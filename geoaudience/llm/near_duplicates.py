@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaudience.llm.linking import Linked
+from geoaudience.llm.row_keys import ROW, with_row_keys
 from geoaudience.llm.text import blocks, mix, ranges, spaces
 from geoaudience.operators.components import connected_components
 from geoaudience.operators.joins import broadcast_if_small
@@ -356,13 +357,18 @@ def near_duplicates(
 
 
 def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` with one row of each group of near duplicates: its smallest id.
+    """``documents`` with one row of each group of near duplicates: its smallest ``doc_id``.
 
-    Ids must be unique; a row with a NULL id stays only if its text has no words.
+    Ids may repeat or be NULL: repeated rows are near duplicates like any
+    others, and a row with a NULL id stays if its group has no other id.  Of
+    rows with the same id, a hash of the text decides.  Rows without words are
+    in no group and all stay.
     """
-    groups = near_duplicates(documents, **options)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return documents.join(broadcast_if_small(first), "doc_id", "left_semi")
+    rows = with_row_keys(documents, "near-duplicate-rows")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), ROW)
+    groups = near_duplicates(rows.withColumn("__name", name), id_column="__name", **options)
+    first = groups.where(F.col(f"__name.{ROW}") == F.col(f"component_id.{ROW}")).select(f"__name.{ROW}")
+    return rows.join(broadcast_if_small(first), ROW, "left_semi").select(*documents.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,6 +112,15 @@ def test_near_duplicates_keep_repeated_and_null_ids(spark):
     assert near_duplicates.near_duplicates(corpus(spark, []).limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(30)) for w in ("red", "green", "blue"))
+    rows = [(5, one, "a"), (5, one, "a"), (3, one + " end", "a"), (None, one, "a")]
+    rows += [(None, two, "a"), (None, two, "a"), (8, three, "a"), (8, three, "a"), (None, "", "a"), (None, None, "a"), (9, " ", "a")]
+    kept = near_duplicates.keep_one_of_each(corpus(spark, rows)).select("doc_id", "text").collect()
+    wanted = [(3, one + " end"), (None, two), (8, three), (None, ""), (None, None), (9, " ")]
+    assert sorted(map(tuple, kept), key=str) == sorted(wanted, key=str)
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(1)
     sources = ["b", "a", None, "é", "tiny", "empty"]
