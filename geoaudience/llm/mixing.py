@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoaudience.llm.row_keys import ROW, with_row_keys
 from geoaudience.llm.running import total_before
 from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
@@ -63,7 +64,13 @@ def source_targets(sources: DataFrame, max_passes: int = MAX_PASSES) -> DataFram
     return sources.withColumn("target", F.least(limit.cast("double"), F.lit(float(level)) * F.col("weight")))
 
 
-def mix_sources(documents: DataFrame, weigh=cycling_weights, max_passes: int = MAX_PASSES, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame,
+    weigh=cycling_weights,
+    max_passes: int = MAX_PASSES,
+    seed: int = 0,
+    row_key: str | None = None,
+) -> DataFrame:
     """What the mix takes of each document, one row per row of ``documents``.
 
     Returns ``doc_id, source, size, source_size, target, taken, finish``: sizes
@@ -71,11 +78,15 @@ def mix_sources(documents: DataFrame, weigh=cycling_weights, max_passes: int = M
     mixed order.  The document at which its source's target ends is taken in
     part.  Documents without words, and sources without any, take nothing.
     Reruns agree, since the order comes from a hash of ``doc_id``; rows that
-    repeat a ``doc_id`` queue one after the other.
+    repeat a ``doc_id`` queue one after the other.  ``row_key`` names a unique
+    column of ``documents`` that is returned as well, to find the rows again.
     """
     spark = documents.sparkSession
     sized = new_run_dir(spark, "mixing-sizes")
-    documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).write.parquet(sized)
+    keys = [row_key] if row_key else []
+    documents.select(
+        "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("content"), *keys
+    ).write.parquet(sized)
     sizes = spark.read.parquet(sized)
 
     sources = new_run_dir(spark, "mixing-sources")
@@ -83,9 +94,8 @@ def mix_sources(documents: DataFrame, weigh=cycling_weights, max_passes: int = M
     weigh(sums).write.parquet(sources)
     targets = source_targets(spark.read.parquet(sources), max_passes).drop("weight")
 
-    queued = total_before(
-        sizes, F.col("source"), F.xxhash64(F.lit(seed), "doc_id"), F.col("size"), "ahead", [F.col("doc_id"), F.col("size")]
-    )
+    ties = [F.col(c) for c in ("doc_id", "size", "content", *keys)]
+    queued = total_before(sizes, F.col("source"), F.xxhash64(F.lit(seed), "doc_id"), F.col("size"), "ahead", ties)
     targets = broadcast_if_small(targets.select(F.struct("source").alias("__s"), "source_size", "target"))
     joined = queued.withColumn("__s", F.struct("source")).join(targets, "__s")
     budget = F.round("target").cast("long")
@@ -96,24 +106,26 @@ def mix_sources(documents: DataFrame, weigh=cycling_weights, max_passes: int = M
         for done in range(max_passes)
     )
     finish = (F.col("ahead") + F.col("size")) / F.when(F.col("target") > 0, F.col("target"))
-    return joined.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), finish.alias("finish"))
+    return joined.select(
+        "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), finish.alias("finish"), *keys
+    )
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``documents``, repeated and in mixed order.
 
     A document appears once for every time most of its words are taken; texts
-    stay whole.  ``doc_id`` must be unique here; rows with a NULL one are left
-    out.
+    stay whole.  Rows that repeat a ``doc_id`` or have none count like others.
     """
-    plan = mix_sources(documents, **options).where("taken > 0")
+    rows = with_row_keys(documents, "mixing-rows")
+    plan = mix_sources(rows, row_key=ROW, **options).where("taken > 0")
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    chosen = plan.select("doc_id", "finish", (F.col("target") / F.col("source_size")).alias("__turn"), times.alias("__times"))
+    chosen = plan.select(ROW, "finish", (F.col("target") / F.col("source_size")).alias("__turn"), times.alias("__times"))
     repeated = chosen.where("__times > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias("__pass"), "finish", "__turn"
+        ROW, F.explode(F.sequence(F.lit(0), F.col("__times") - 1)).alias("__pass"), "finish", "__turn"
     )
-    timed = repeated.select("doc_id", (F.col("finish") + F.col("__pass") / F.col("__turn")).alias("__finish"))
-    return documents.join(broadcast_if_small(timed), "doc_id").orderBy("__finish", "doc_id").select(*documents.columns)
+    timed = repeated.select(ROW, (F.col("finish") + F.col("__pass") / F.col("__turn")).alias("__finish"))
+    return rows.join(broadcast_if_small(timed), ROW).orderBy("__finish", "doc_id", ROW).select(*documents.columns)
 
 
 def run_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

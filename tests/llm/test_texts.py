@@ -145,6 +145,14 @@ def test_mix_reaches_its_targets(spark):
     assert {r.slot for r in mixed} == {"mine"} and max(sum(r.doc_id == 900 for r in mixed), 0) == 3
 
 
+def test_mix_meets_its_targets_when_ids_repeat_or_are_missing(spark):
+    rows = [(7, f"w{k} " * 10, "a") for k in range(60)] + [(None, f"v{k} " * 10, "b") for k in range(60)]
+    mixed = mixing.mixed_documents(corpus(spark, rows)).select("doc_id", "text", "source").collect()
+    # 1200 words are shared 1 : 2, and every document has ten.
+    assert [sum(r.source == s for r in mixed) for s in "ab"] == [40, 80]
+    assert len({r.text for r in mixed}) == 100
+
+
 def test_shards_are_stable_and_gapless(spark):
     rows = [(i, "é" * (i % 5), "a") for i in range(3000)] + [(None, None, "a"), (7, "again", "a")]
     found = sharding.document_shards(corpus(spark, rows)).collect()
