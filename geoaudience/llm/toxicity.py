@@ -20,21 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoaudience.llm.near_duplicates import near_duplicates
 from geoaudience.llm.samples import is_held_out
 from geoaudience.llm.text import Block, blocks, non_letters, ranges
+from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
 
-# The model is fitted to at most this many labelled documents and keeps at
-# most this many terms, those that tell most.
+# The model is fitted to at most this many labelled documents.
 EXAMPLES = 20_000
-TERMS = 20_000
 # Word beginnings, in bytes, that count as terms beside whole words.
 STEMS = (4, 6)
-# Likelihood ratio statistic from which a term counts: one false term in a
-# million, and this share of the statistic of the term that tells most.  The
-# share keeps out what merely a group of near copies of one toxic text has.
+# Likelihood ratio statistic from which a term counts: one false term in a million.
 TELLING = 24.0
-TELLING_SHARE = 0.03
 NEIGHBOURS = 16
 THRESHOLD = 0.3
 
@@ -58,27 +55,69 @@ def _text_blocks(texts: pa.Array) -> Iterator[Block]:
 
 
 def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (text, toxic): how many texts, and how many toxic ones, have each term."""
+    """From (text, toxic, copies): how many texts, and how many toxic ones, have each term.
+
+    Texts with a number in ``copies`` are near copies of those with the same
+    number.  Their terms come with that number, once for each text at most.
+    """
     for batch in batches:
         toxic, done = batch.column(1).to_numpy().astype(np.int64), 0
+        alone = batch.column(2).is_null().to_numpy(zero_copy_only=False)
+        copies = batch.column(2).fill_null(0).to_numpy()
         for block in _text_blocks(batch.column(0)):
             rows, found = _terms(block)
             order = np.lexsort((rows, found))
             rows, found = rows[order], found[order]
             once = np.concatenate(([True], (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])))[: len(rows)]
-            rows, found = rows[once], found[once]
-            names, place = np.unique(found, return_inverse=True)
-            bad = np.bincount(place, toxic[done + rows], len(names)).astype(np.int64)
+            rows, found = done + rows[once], found[once]
             done += len(block.rows) - 1
+            single = alone[rows]
+            names, place = np.unique(found[single], return_inverse=True)
+            bad = np.bincount(place, toxic[rows[single]], len(names)).astype(np.int64)
+            seen = np.bincount(place, minlength=len(names)).astype(np.int64)
+            rows, found = rows[~single], found[~single]
             yield pa.record_batch(
-                [names.view(np.int64), np.bincount(place, minlength=len(names)).astype(np.int64), bad],
-                names=["term", "texts", "toxic"],
+                [
+                    np.concatenate((names, found)).view(np.int64),
+                    pa.concat_arrays([pa.nulls(len(names), pa.int64()), pa.array(copies[rows], pa.int64())]),
+                    np.concatenate((seen, np.ones(len(rows), np.int64))),
+                    np.concatenate((bad, toxic[rows])),
+                ],
+                names=["term", "copies", "texts", "toxic"],
             )
 
 
-def _telling_terms(examples: DataFrame, texts: int, toxic: int) -> np.ndarray:
-    """Terms that toxic examples have more often than chance explains, sorted."""
-    counts = examples.select("text", "toxic").mapInArrow(_term_labels, "term long, texts long, toxic long")
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """``text``, ``toxic`` and ``copies``: a number shared by near copies with one label, NULL for other texts."""
+    groups = near_duplicates(examples, id_column="text_id").select("text_id", "component_id")
+    labelled = examples.join(groups, "text_id")
+    several = (
+        labelled.groupBy("component_id", "toxic")
+        .agg(F.count("*").alias("members"))
+        .where("members > 1")
+        .select("component_id", "toxic", F.xxhash64("component_id", "toxic").alias("copies"))
+    )
+    return labelled.join(F.broadcast(several), ["component_id", "toxic"], "left").select("text", "toxic", "copies")
+
+
+def _telling_terms(examples: DataFrame) -> np.ndarray:
+    """Terms that toxic examples have more often than chance explains, sorted.
+
+    Near copies with the same label count as one example, so that what merely
+    many copies of one toxic text have does not tell.
+    """
+    examples = _near_copies(examples)
+    alone = F.col("copies").isNull()
+    texts, toxic = examples.agg(
+        F.count_if(alone) + F.count_distinct("copies"),
+        F.count_if(alone & (F.col("toxic") == 1)) + F.count_distinct(F.when(F.col("toxic") == 1, F.col("copies"))),
+    ).first()
+    counts = (
+        examples.select("text", "toxic", "copies")
+        .mapInArrow(_term_labels, "term long, copies long, texts long, toxic long")
+        .groupBy("term", "copies")
+        .agg(*(F.when(alone, F.sum(c)).otherwise(F.max(c)).alias(c) for c in ("texts", "toxic")))
+    )
     counts = counts.groupBy("term").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("k")).where("k >= 3")
     share = F.lit(toxic / max(1, texts))
 
@@ -94,12 +133,8 @@ def _telling_terms(examples: DataFrame, texts: int, toxic: int) -> np.ndarray:
         counts.where(k > n * share)
         .withColumn("tells", statistic)
         .where(F.col("tells") >= TELLING)
-        .orderBy(F.desc("tells"), "term")
-        .limit(TERMS)
     )
-    kept = found.select("term", "tells").collect()
-    least = TELLING_SHARE * max((r.tells for r in kept), default=0.0)
-    return np.unique(np.array([r.term for r in kept if r.tells >= least], np.int64).view(np.uint64))
+    return np.unique(np.array([r.term for r in found.select("term").collect()], np.int64).view(np.uint64))
 
 
 def _counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,17 +225,18 @@ def fit(documents: DataFrame, labels: DataFrame):
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
         .limit(EXAMPLES)
     )
-    examples = (
+    stored = new_run_dir(documents.sparkSession, "toxicity-examples")
+    (
         documents.select("doc_id", "text")
         .where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
-        .withColumn("__same", F.xxhash64("text"))
-        .groupBy("__same")
+        .groupBy(F.xxhash64("text").alias("text_id"))
         .agg(F.min_by(F.struct("doc_id", "text", "toxic"), F.struct("doc_id", "toxic")).alias("e"))
-        .select("e.*")
+        .select("text_id", "e.*")
+        .write.parquet(stored)
     )
-    texts, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    terms = _telling_terms(examples, texts, toxic)
+    examples = documents.sparkSession.read.parquet(stored)
+    terms = _telling_terms(examples)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(len(terms) + 1, np.int64), 0

@@ -33,6 +33,24 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert found.score.between(0, 1).all()
 
 
+def test_rare_insults_tell_and_copies_of_one_text_do_not(spark):
+    """All texts are made up for the test."""
+    rng = np.random.default_rng(5)
+    plain = ["".join(chr(97 + c) for c in rng.integers(0, 26, 7)) for _ in range(3000)]
+
+    def text(*more: str) -> str:
+        return " ".join([*rng.choice(plain, 12), *more])
+
+    copied = text("quagmire")
+    rows = [(text("blockhead"), 1) for _ in range(300)] + [(text("nincompoop"), 1) for _ in range(9)]
+    rows += [(f"{copied} {copied[::-1]} {word}", 1) for word in plain[:40]] + [(text(), 0) for _ in range(1700)]
+    rows += [(text("nincompoop"), None), (text("quagmire"), None)]
+    df = spark.createDataFrame([(k, t, y) for k, (t, y) in enumerate(rows)], "doc_id long, text string, toxic int")
+    found = toxicity.score_toxicity(df.drop("toxic"), df.select("doc_id", "toxic")).orderBy("doc_id").collect()
+    assert found[-2].toxicity > toxicity.THRESHOLD and found[-2].toxic_evidence
+    assert found[-1].toxicity < toxicity.THRESHOLD and not found[-1].toxic_evidence
+
+
 def test_nearest_examples_are_exact():
     rng, terms = np.random.default_rng(0), 40
     vectors = []
