@@ -4,7 +4,9 @@ The documents of each source stand in a shuffled queue.  A document's virtual
 finish time is the number of words its source has sent once it is through,
 divided by the source's target.  Taking documents by finish time until the
 word budget is spent interleaves the sources at their weights from the first
-document to the last, and every source reaches its target at time 1.  A source
+document to the last, and every source reaches its target at time 1.  The targets
+add up to the budget, so it is spent at that time too: each source is cut at its
+own target, and only the mix itself is sorted by finish time.  A source
 smaller than its target starts its queue again, up to ``MAX_PASSES`` times.
 """
 
