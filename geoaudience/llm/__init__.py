@@ -13,6 +13,9 @@ functions bind the tables stored under one folder.
 * ``language`` -- language identification
 * ``vector_search`` -- nearest vectors by inner product
 * ``vector_duplicates`` -- groups of nearly equal vectors
+* ``centroids`` -- clusters of vectors around centroids
+* ``licenses`` -- the licenses that documents name or quote
+* ``spellings`` -- spelling variants and their commonest forms
 
 ``text`` and ``running`` hold what several of them share.
 """
