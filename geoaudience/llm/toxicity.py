@@ -1,14 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Words and word beginnings whose presence goes with the toxic label among the
-examples are the terms; a text is the vector of its terms' TF-IDF weights, with
-document frequencies counted over all documents.  The examples stand in an
-inverted index in blocks, each with the largest weight of every term in it.
-These maxima bound the cosine any example of the block can reach, so blocks are
-read from the highest bound down until no further block can hold a nearer
-example; the neighbours are exact.  Their votes, weighted by closeness and
-smoothed with the share of toxic examples, give the score, and the neighbours
-are the evidence.
+A text is the vector of its words' TF-IDF weights, with document frequencies
+counted over all documents.  Words that go with the toxic label weigh several
+times as much, so that two texts with the same insults are near each other
+whatever else they are about.  The examples stand in an inverted index in
+blocks, each with the largest weight of every word in it.  These maxima bound
+the cosine any example of the block can reach; once no further block can hold a
+nearer example, the rest is not read.  The neighbours are exact.  Their votes,
+weighted by closeness and smoothed with the share of toxic examples, give the
+score, and the neighbours are the evidence.
 """
 
 from __future__ import annotations
@@ -22,103 +22,51 @@ from pyspark.sql import functions as F
 
 from geoaudience.llm.near_duplicates import near_duplicates
 from geoaudience.llm.samples import is_held_out
-from geoaudience.llm.text import Block, blocks, non_letters, ranges
+from geoaudience.llm.text import blocks, non_letters, ranges
+from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
 
-# The model is fitted to at most this many labelled documents.
-EXAMPLES = 20_000
-# Word beginnings, in bytes, that count as terms beside whole words.
-STEMS = (4, 6)
-# Likelihood ratio statistic from which a term counts: one false term in a million.
+# Telling words are found among at most this many labelled documents.
+LABELLED = 20_000
+# Of those, at most this many of at most this many bytes are the neighbours to be.
+EXAMPLES = 3_000
+EXAMPLE_BYTES = 1 << 14
+# Likelihood ratio statistic from which a word tells: one false word in a million.
 TELLING = 24.0
+# How many times its TF-IDF weight a telling word weighs.
+EMPHASIS = 10.0
 NEIGHBOURS = 16
 THRESHOLD = 0.3
 
-_BLOCK = 64
+_BLOCK = 128
 
 
-def _terms(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every word and word beginning in a block."""
-    owner, length = block.row_of_word(), block.ends - block.starts
-    rows, found = [owner], [block.words()]
-    for n in STEMS:
-        longer = length > n
-        starts = block.starts[longer]
-        rows.append(owner[longer])
-        found.append(block.hash(starts, starts + n) ^ np.uint64(n))
-    return np.concatenate(rows), np.concatenate(found)
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """For blocks of texts: row and hash of every word, and the number of rows."""
+    for block in blocks(texts, non_letters(), lower=True):
+        yield block.row_of_word(), block.words(), len(block.rows) - 1
 
 
-def _text_blocks(texts: pa.Array) -> Iterator[Block]:
-    return blocks(texts, non_letters(), lower=True)
-
-
-def _term_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (text, toxic, copies): how many texts, and how many toxic ones, have each term.
-
-    Texts with a number in ``copies`` are near copies of those with the same
-    number.  Their terms come with that number, once for each text at most.
-    """
+def _word_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (text, toxic): in how many texts, and how many toxic ones, each word occurs."""
     for batch in batches:
         toxic, done = batch.column(1).to_numpy().astype(np.int64), 0
-        alone = batch.column(2).is_null().to_numpy(zero_copy_only=False)
-        copies = batch.column(2).fill_null(0).to_numpy()
-        for block in _text_blocks(batch.column(0)):
-            rows, found = _terms(block)
-            order = np.lexsort((rows, found))
-            rows, found = rows[order], found[order]
-            once = np.concatenate(([True], (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])))[: len(rows)]
-            rows, found = done + rows[once], found[once]
-            done += len(block.rows) - 1
-            single = alone[rows]
-            names, place = np.unique(found[single], return_inverse=True)
-            bad = np.bincount(place, toxic[rows[single]], len(names)).astype(np.int64)
-            seen = np.bincount(place, minlength=len(names)).astype(np.int64)
-            rows, found = rows[~single], found[~single]
-            yield pa.record_batch(
-                [
-                    np.concatenate((names, found)).view(np.int64),
-                    pa.concat_arrays([pa.nulls(len(names), pa.int64()), pa.array(copies[rows], pa.int64())]),
-                    np.concatenate((seen, np.ones(len(rows), np.int64))),
-                    np.concatenate((bad, toxic[rows])),
-                ],
-                names=["term", "copies", "texts", "toxic"],
-            )
-
-
-def _near_copies(examples: DataFrame) -> DataFrame:
-    """``text``, ``toxic`` and ``copies``: a number shared by near copies with one label, NULL for other texts."""
-    groups = near_duplicates(examples, id_column="text_id").select("text_id", "component_id")
-    labelled = examples.join(groups, "text_id")
-    several = (
-        labelled.groupBy("component_id", "toxic")
-        .agg(F.count("*").alias("members"))
-        .where("members > 1")
-        .select("component_id", "toxic", F.xxhash64("component_id", "toxic").alias("copies"))
-    )
-    return labelled.join(F.broadcast(several), ["component_id", "toxic"], "left").select("text", "toxic", "copies")
-
-
-def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """Terms that toxic examples have more often than chance explains, sorted.
-
-    Near copies with the same label count as one example, so that what merely
-    many copies of one toxic text have does not tell.
-    """
-    examples = _near_copies(examples)
-    alone = F.col("copies").isNull()
-    texts, toxic = examples.agg(
-        F.count_if(alone) + F.count_distinct("copies"),
-        F.count_if(alone & (F.col("toxic") == 1)) + F.count_distinct(F.when(F.col("toxic") == 1, F.col("copies"))),
-    ).first()
-    counts = (
-        examples.select("text", "toxic", "copies")
-        .mapInArrow(_term_labels, "term long, copies long, texts long, toxic long")
-        .groupBy("term", "copies")
-        .agg(*(F.when(alone, F.sum(c)).otherwise(F.max(c)).alias(c) for c in ("texts", "toxic")))
-    )
-    counts = counts.groupBy("term").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("k")).where("k >= 3")
+        for rows, found, n in _words(batch.column(0)):
+            names, place = np.unique(found, return_inverse=True)
+            once = np.unique(place * n + rows)
+            place, rows = once // max(1, n), once % max(1, n)
+            seen = np.bincount(place, minlength=len(names))
+            bad = np.bincount(place, toxic[done + rows], len(names)).astype(np.int64)
+            done += n
+            yield pa.record_batch([names.view(np.int64), seen, bad], names=["word", "texts", "toxic"])
+
+
+def _telling_words(examples: DataFrame) -> np.ndarray:
+    """Hashes of words that toxic examples have more often than chance explains, sorted."""
+    texts, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = examples.select("text", "toxic").mapInArrow(_word_labels, "word long, texts long, toxic long")
+    counts = counts.groupBy("word").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("k")).where("k >= 3")
     share = F.lit(toxic / max(1, texts))
 
     def part(seen, expected):
@@ -129,162 +77,170 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
     statistic = 2 * (
         part(k, n * share) + part(n - k, n * (1 - share)) + part(rest_k, rest * share) + part(rest - rest_k, rest * (1 - share))
     )
-    found = (
-        counts.where(k > n * share)
-        .withColumn("tells", statistic)
-        .where(F.col("tells") >= TELLING)
-    )
-    return np.unique(np.array([r.term for r in found.select("term").collect()], np.int64).view(np.uint64))
+    found = counts.where((k > n * share) & (statistic >= TELLING)).select("word").collect()
+    return np.unique(np.array([r.word for r in found], np.int64).view(np.uint64))
 
 
-def _counts(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term number and occurrences of each known term in each text."""
-    rows, cols, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-    for block in _text_blocks(texts):
-        if len(terms):
-            owner, found = _terms(block)
-            at = np.minimum(np.searchsorted(terms, found), len(terms) - 1)
-            known = terms[at] == found
-            rows.append(done + owner[known])
-            cols.append(at[known])
-        done += len(block.rows) - 1
-    pairs, times = np.unique(np.concatenate(rows) * max(1, len(terms)) + np.concatenate(cols), return_counts=True)
-    return pairs // max(1, len(terms)), pairs % max(1, len(terms)), times
+def _counts(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word number and occurrences of each known word in each text."""
+    pairs, times, done, many = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0, max(1, len(words))
+    for rows, found, n in _words(texts):
+        if len(words):
+            at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+            known = words[at] == found
+            own, often = np.unique((done + rows[known]) * many + at[known], return_counts=True)
+            pairs.append(own)
+            times.append(often)
+        done += n
+    both = np.concatenate(pairs)
+    return both // many, both % many, np.concatenate(times)
 
 
 class ExampleIndex:
     """Labelled vectors in a block-max inverted index, for exact nearest neighbours."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        # Examples that share their heaviest term stand together, which keeps the bounds tight.
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], words: int):
+        # Examples that share their heaviest word stand together, which keeps the bounds tight.
         heaviest = [int(t[np.argmax(w)]) if len(t) else -1 for t, w in vectors]
         order = [int(k) for k in np.lexsort((ids, heaviest)) if heaviest[k] >= 0]
-        plain = [k for k, h in enumerate(heaviest) if h < 0]
         self.ids, self.labels = ids[order], labels[order].astype(float)
-        self.prior = (labels.sum() + 1) / (len(labels) + 2)
-        self.plain = (labels[plain].sum() + self.prior) / (len(plain) + 1)
-        term = np.concatenate([np.zeros(0, np.int64), *(vectors[k][0] for k in order)])
+        # As if ten clean examples had been seen as well, so that few labels accuse nobody.
+        self.prior = float(labels.sum() / (len(labels) + 10))
+        word = np.concatenate([np.zeros(0, np.int64), *(vectors[k][0] for k in order)])
         weight = np.concatenate([np.zeros(0), *(vectors[k][1] for k in order)])
         example = np.repeat(np.arange(len(order)), [len(vectors[k][0]) for k in order])
-        by_term = np.lexsort((example, term))
-        self.example, self.weight = example[by_term], weight[by_term]
-        count = -(-len(order) // _BLOCK)
-        # Where the postings of each term in each block begin.
-        place = term[by_term] * (count + 1) + self.example // _BLOCK
-        self.first = np.searchsorted(place, np.arange(terms * (count + 1) + 1))
-        self.block_max = np.zeros((terms, count), np.float32)
+        by_word = np.lexsort((example, word))
+        self.example, self.weight = example[by_word].astype(np.int32), weight[by_word]
+        self.blocks = -(-len(order) // _BLOCK)
+        # Where the postings of each word in each block begin.
+        place = word[by_word] * self.blocks + self.example // _BLOCK
+        self.first = np.searchsorted(place, np.arange(words * self.blocks + 1)).astype(np.int32)
+        self.block_max = np.zeros((words, self.blocks), np.float32)
         # Rounded up, so that a bound is never below what it bounds.
-        np.maximum.at(self.block_max, (term, example // _BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples of highest cosine, ties by position, and their cosines."""
-        bound = weights.astype(np.float32) @ self.block_max[terms] * np.float32(1 + 1e-5)
-        order = np.argsort(-bound, kind="stable")
-        held, cosines, at, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
-        while at < len(order) and bound[order[at]] > 0 and (len(held) < k or bound[order[at]] >= cosines[-1]):
-            chosen = np.sort(order[at : at + step])
-            place = (terms[:, None] * (self.block_max.shape[1] + 1) + chosen).ravel()
-            length = self.first[place + 1] - self.first[place]
-            posting = ranges(self.first[place], length)
-            products = self.weight[posting] * np.repeat(np.repeat(weights, len(chosen)), length)
-            example = self.example[posting]
-            hit = np.unique(example)
-            score = np.bincount(np.searchsorted(hit, example), products, len(hit))
-            held, cosines = np.concatenate((held, hit)), np.concatenate((cosines, score))
-            best = np.lexsort((held, -cosines))[:k]
-            held, cosines, at, step = held[best], cosines[best], at + step, step * 4
-        return held, cosines
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list[int]]:
+        np.maximum.at(self.block_max, (word, example // _BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
+
+    def _cosines(self, words: np.ndarray, weights: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Products with all examples, from the postings between ``begin`` and ``end`` of each word."""
+        length = self.first[end] - self.first[begin]
+        posting = ranges(self.first[begin], length)
+        return np.bincount(self.example[posting], self.weight[posting] * np.repeat(weights, length), len(self.ids))
+
+    def nearest(self, words: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` examples of highest cosine, ties by position, and their cosines.
+
+        The block with the highest bound is read first, then all blocks that
+        can still hold a nearer example, in one go if they are many.
+        """
+        if not self.blocks or not len(words):
+            return np.zeros(0, np.int64), np.zeros(0)
+        bound = weights.astype(np.float32) @ self.block_max[words] * np.float32(1 + 1e-5)
+        best, rows = int(np.argmax(bound)), words * self.blocks
+        cosines = self._cosines(words, weights, rows + best, rows + best + 1)
+        found = np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+        more = np.flatnonzero((bound >= found) & (bound > 0))
+        more = more[more != best]
+        if len(more) > 4:
+            cosines = self._cosines(words, weights, rows, rows + self.blocks)
+        else:
+            for block in more:
+                cosines += self._cosines(words, weights, rows + block, rows + block + 1)
+        held = np.flatnonzero(cosines > 0)
+        if len(held) > k:
+            held = held[cosines[held] >= np.partition(cosines[held], -k)[-k]]
+        held = held[np.lexsort((held, -cosines[held]))[:k]]
+        return held, cosines[held]
+
+    def vote(self, words: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The share of toxic votes, and the ids of the voters, nearest first."""
-        if not len(terms):
-            return float(self.plain), []
-        held, cosines = self.nearest(terms, weights, NEIGHBOURS)
+        held, cosines = self.nearest(words, weights, NEIGHBOURS)
         votes = 1 / (1.05 - np.minimum(1, cosines))
         score = (votes @ self.labels[held] + self.prior) / (votes.sum() + 1)
-        return float(score), [int(i) for i in self.ids[held]]
+        return float(score), self.ids[held]
 
 
-def _weigh(rows: np.ndarray, terms: np.ndarray, times: np.ndarray, rarity: np.ndarray, n: int) -> list[tuple]:
-    """Unit TF-IDF vectors of ``n`` texts, as (terms, weights)."""
-    weights = (1 + np.log(times)) * rarity[terms] if len(terms) else np.zeros(0)
+def _weigh(rows: np.ndarray, words: np.ndarray, times: np.ndarray, worth: np.ndarray, n: int) -> list[tuple]:
+    """Unit vectors of ``n`` texts, as (words, weights)."""
+    weights = (1 + np.log(times)) * worth[words]
     cuts = np.searchsorted(rows, np.arange(n + 1))
-    return [(terms[a:b], weights[a:b] / max(1e-12, np.linalg.norm(weights[a:b]))) for a, b in zip(cuts[:-1], cuts[1:])]
-
+    return [(words[a:b], weights[a:b] / max(1e-12, np.linalg.norm(weights[a:b]))) for a, b in zip(cuts[:-1], cuts[1:])]
 
-def fit(documents: DataFrame, labels: DataFrame):
-    """Learn from documents with a label; returns ``texts -> (scores, evidence)``.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows with a NULL in either teach
-    nothing, and of equal texts only one does.  At most ``EXAMPLES`` labels
-    are used, those of the lowest id hash.
-    """
+def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, text, toxic)`` of labelled texts, one of each group of near copies with one label."""
+    spark = documents.sparkSession
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(EXAMPLES)
+        .groupBy("doc_id")
+        .agg(F.max("toxic").cast("int").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(LABELLED)
     )
-    stored = new_run_dir(documents.sparkSession, "toxicity-examples")
+    path = new_run_dir(spark, "toxicity-labelled")
     (
         documents.select("doc_id", "text")
         .where(F.col("text").isNotNull())
         .join(F.broadcast(chosen), "doc_id")
-        .groupBy(F.xxhash64("text").alias("text_id"))
-        .agg(F.min_by(F.struct("doc_id", "text", "toxic"), F.struct("doc_id", "toxic")).alias("e"))
-        .select("text_id", "e.*")
-        .write.parquet(stored)
+        .groupBy(F.xxhash64("text").alias("text_id"), "toxic")
+        .agg(F.min_by(F.struct("doc_id", "text"), "doc_id").alias("e"))
+        .select(F.struct("toxic", "text_id").alias("name"), "toxic", "e.*")
+        .write.parquet(path)
     )
-    examples = documents.sparkSession.read.parquet(stored)
-    terms = _telling_terms(examples)
+    texts = spark.read.parquet(path)
+    groups = near_duplicates(texts, id_column="name")
+    first = groups.groupBy("component_id", "name.toxic").agg(F.min("name").alias("name")).select("name")
+    path = new_run_dir(spark, "toxicity-examples")
+    texts.join(broadcast_if_small(first), "name", "left_semi").select("doc_id", "text", "toxic").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fit(documents: DataFrame, labels: DataFrame):
+    """Learn from documents with a label; returns ``texts -> (scores, evidence)``.
+
+    ``labels`` has ``doc_id`` and ``toxic``; rows with a NULL in either teach
+    nothing, and near copies with one label count as one.  The limits at the
+    top of this module bound what is learnt from, by the lowest id hashes.
+    """
+    examples = _examples(documents, labels)
+    telling = _telling_words(examples)
+    near = (
+        examples.where(F.octet_length("text") <= EXAMPLE_BYTES)
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
+        .limit(EXAMPLES)
+        .toArrow()
+    )
+    found = [np.unique(w) for _, w, _ in _words(near.column("text"))]
+    words = np.unique(np.concatenate([telling, *found]))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(len(terms) + 1, np.int64), 0
+        total = np.zeros(len(words) + 1, np.int64)
         for batch in batches:
-            total[:-1] += np.bincount(_counts(batch.column(0), terms)[1], minlength=len(terms))[: len(terms)]
-            n += batch.num_rows
-        total[-1] = n
-        yield pa.record_batch([np.arange(len(total)), total], names=["term", "texts"])
-
-    counted = documents.select("text").mapInArrow(frequencies, "term long, texts long").groupBy("term").agg(F.sum("texts"))
-    seen = np.zeros(len(terms) + 1)
-    for term, n in counted.collect():
-        seen[term] = n
-    rarity = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _weigh(*_counts(batch.column(1), terms), rarity, batch.num_rows)
-            yield pa.record_batch(
-                [
-                    batch.column(0).cast(pa.int64()),
-                    batch.column(2),
-                    pa.array([t for t, _ in found], pa.list_(pa.int64())),
-                    pa.array([w for _, w in found], pa.list_(pa.float64())),
-                ],
-                names=["id", "toxic", "terms", "weights"],
-            )
-
-    fitted = sorted(
-        examples.select("doc_id", "text", "toxic")
-        .mapInArrow(vectors, "id long, toxic int, terms array<long>, weights array<double>")
-        .collect()
-    )
+            # Some texts at a time, as their words take more room than they do.
+            for at in range(0, batch.num_rows, 500):
+                seen = _counts(batch.column(0).slice(at, 500), words)[1]
+                total[:-1] += np.bincount(seen, minlength=len(words))[: len(words)]
+            total[-1] += batch.num_rows
+        some = np.flatnonzero(total)
+        yield pa.record_batch([some, total[some]], names=["word", "texts"])
+
+    counted = documents.select("text").mapInArrow(frequencies, "word long, texts long").groupBy("word").agg(F.sum("texts").alias("n"))
+    seen = np.zeros(len(words) + 1)
+    totals = counted.toArrow()
+    seen[totals.column("word").to_numpy()] = totals.column("n").to_numpy()
+    worth = np.log((1 + seen[-1]) / (1 + seen[:-1])) + 0.1
+    worth[np.isin(words, telling)] *= EMPHASIS
+
     index = ExampleIndex(
-        np.array([r.id for r in fitted], np.int64),
-        np.array([r.toxic for r in fitted], np.int64),
-        [(np.array(r.terms, np.int64), np.array(r.weights)) for r in fitted],
-        len(terms),
+        near.column("doc_id").to_numpy(),
+        near.column("toxic").to_numpy(),
+        _weigh(*_counts(near.column("text"), words), worth, near.num_rows),
+        len(words),
     )
 
-    def score(column: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
-        known: dict[bytes, tuple[float, list[int]]] = {}
+    def score(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         votes = []
-        for t, w in _weigh(*_counts(column, terms), rarity, len(column)):
-            key = t.tobytes() + w.tobytes()
-            if key not in known:
-                known[key] = index.vote(t, w)
-            votes.append(known[key])
+        for at in range(0, len(column), 500):
+            part = column.slice(at, 500)
+            votes += [index.vote(t, w) for t, w in _weigh(*_counts(part, words), worth, len(part))]
         return np.array([v[0] for v in votes]), [v[1] for v in votes]
 
     return score
@@ -294,9 +250,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, learn_from: DataFram
     """``documents`` with ``toxicity`` (0 to 1) and ``toxic_evidence`` (ids of the examples that voted).
 
     Learns from the labelled rows of ``learn_from``, by default all of
-    ``documents``.  NULL and empty texts, and texts with no telling term, get
-    the share of toxic examples among those without one.  Columns with the
-    names of the new ones are replaced.
+    ``documents``.  NULL and empty texts, and texts that share no word with any
+    example, get no evidence and about the share of toxic examples; without
+    usable labels that is 0.  Columns with the names of the new ones are replaced.
     """
     score = fit(documents if learn_from is None else learn_from, labels)
     kind = "struct<score: double, evidence: array<bigint>>"

@@ -48,7 +48,53 @@ def test_rare_insults_tell_and_copies_of_one_text_do_not(spark):
     df = spark.createDataFrame([(k, t, y) for k, (t, y) in enumerate(rows)], "doc_id long, text string, toxic int")
     found = toxicity.score_toxicity(df.drop("toxic"), df.select("doc_id", "toxic")).orderBy("doc_id").collect()
     assert found[-2].toxicity > toxicity.THRESHOLD and found[-2].toxic_evidence
-    assert found[-1].toxicity < toxicity.THRESHOLD and not found[-1].toxic_evidence
+    # Its evidence holds one of the copies at most.
+    assert found[-1].toxicity < toxicity.THRESHOLD
+    labels = dict(enumerate(y for _, y in rows))
+    assert sum(labels[i] for i in found[-1].toxic_evidence) <= 2
+
+
+def plain_votes(texts: list[str], toxic: dict[int, int], telling: set[str]) -> list[float]:
+    """Scores from the cosines between every text and every example."""
+    words = sorted({w for i in toxic for w in texts[i].split()})
+    times = np.array([[t.split().count(w) for w in words] for t in texts], float)
+    worth = np.log((1 + len(texts)) / (1 + (times > 0).sum(axis=0))) + 0.1
+    worth *= [toxicity.EMPHASIS if w in telling else 1 for w in words]
+    x = np.where(times > 0, 1 + np.log(np.maximum(1, times)), 0) * worth
+    x /= np.maximum(1e-12, np.linalg.norm(x, axis=1, keepdims=True))
+    cosines = x @ x[list(toxic)].T
+    label, prior, scores = np.array(list(toxic.values())), sum(toxic.values()) / (len(toxic) + 10), []
+    for row in cosines:
+        best = np.argsort(-row, kind="stable")[: toxicity.NEIGHBOURS]
+        votes = (row[best] > 0) / (1.05 - np.minimum(1, row[best]))
+        scores.append((votes @ label[best] + prior) / (votes.sum() + 1))
+    return scores
+
+
+def test_toxicity_equals_a_vote_of_all_examples(spark):
+    """All texts are made up for the test."""
+    rng = np.random.default_rng(8)
+    plain = ["".join(chr(97 + c) for c in rng.integers(0, 26, 6)) for _ in range(400)]
+    texts = []
+    for k in range(600):
+        insult = ["blockhead"] * int(rng.integers(1, 3)) if k % 4 == 0 else []
+        texts.append(" ".join([*rng.choice(plain, rng.integers(8, 40)), *insult]))
+    toxic = {k: int(k % 4 == 0) for k in range(0, 600) if k % 3}
+    texts += ["", "zzzzzzzz", "!?"]
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, toxicity string").repartition(4)
+    labels = spark.createDataFrame([*toxic.items(), (0, None), (None, 1)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_toxicity(df, labels).collect()}
+    assert [found[k].toxicity for k in range(len(texts))] == pytest.approx(plain_votes(texts, toxic, {"blockhead"}))
+    assert all(len(found[k].toxic_evidence) == toxicity.NEIGHBOURS for k in range(600))
+    assert not found[600].toxic_evidence
+
+
+def test_toxicity_without_labels_accuses_nobody(spark):
+    df = spark.createDataFrame([(1, "a b c"), (2, None), (None, "")], "doc_id long, text string")
+    for labels in ([], [(1, None), (None, 1), (9, 1)], [(1, 0)]):
+        found = toxicity.score_toxicity(df, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+        assert len(found) == 3 and all(r.toxicity < toxicity.THRESHOLD for r in found)
+    assert toxicity.score_toxicity(df.limit(0), df.limit(0).selectExpr("doc_id", "1 AS toxic")).count() == 0
 
 
 def test_nearest_examples_are_exact():
