@@ -23,19 +23,22 @@ from geoaudience.plans import (
     delivery,
     graphs,
     households,
+    intake,
     lists,
     parcels,
+    privacy,
     signals,
     sketches,
     transfers,
+    visits,
 )
 from geoaudience.session import OUTPUT_ROOT_SETTING
 from geoaudience.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removeprefix("run_"): fn
-    for module in (audiences, campaigns, daily, delivery, graphs, households, lists, parcels, signals, sketches,
-                   transfers, streaming)
+    for module in (audiences, campaigns, daily, delivery, graphs, households, intake, lists, parcels, privacy, signals,
+                   sketches, transfers, visits, streaming)
     for name, fn in vars(module).items()
     if name.startswith("run_") and callable(fn)
 }

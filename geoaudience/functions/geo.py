@@ -82,6 +82,13 @@ def cell_id_from_rc(row, col, accuracy: int = DEFAULT_ACCURACY) -> Column:
     return F.when((shifted >= 0) & (shifted < F.lit(180 * s)), cid)
 
 
+def is_position(lat, lon) -> Column:
+    """Whether (lat, lon) is a place on the globe: neither NULL nor NaN, and in range, ends included."""
+    lat, lon = _c(lat), _c(lon)
+    inside = ~F.isnan(lat) & ~F.isnan(lon) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
+    return F.coalesce(inside, F.lit(False))
+
+
 def cell_id(lat, lon, accuracy: int = DEFAULT_ACCURACY, offset_lat=0, offset_lon=0) -> Column:
     """Id of the cell holding (lat, lon), shifted by whole cells.
 
@@ -90,19 +97,9 @@ def cell_id(lat, lon, accuracy: int = DEFAULT_ACCURACY, offset_lat=0, offset_lon
     """
     s = scale(accuracy)
     lat, lon = _c(lat), _c(lon)
-    valid = (
-        lat.isNotNull()
-        & lon.isNotNull()
-        & ~F.isnan(lat)
-        & ~F.isnan(lon)
-        & (lat >= -90.0)
-        & (lat <= 90.0)
-        & (lon >= -180.0)
-        & (lon <= 180.0)
-    )
     row = F.least(cell_row(lat, accuracy), F.lit(90 * s - 1))
     return F.when(
-        valid,
+        is_position(lat, lon),
         cell_id_from_rc(row + _c(offset_lat), cell_col(lon, accuracy) + _c(offset_lon), accuracy),
     )
 

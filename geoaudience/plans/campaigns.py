@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoaudience.session import output_dir
@@ -257,6 +257,27 @@ def _date_value(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def campaign_reach_curve(impressions: DataFrame) -> DataFrame:
+    """Per campaign and day: devices reached for the first time, all reached so far, and their share of the final reach.
+
+    Each device counts on the day of its first impression of the campaign, so
+    the windows see one row per campaign and day, not the devices.
+    """
+    days = (
+        impressions.where(
+            F.col("campaign_id").isNotNull() & F.col("impression_date").isNotNull() & F.col("device_id").isNotNull()
+        )
+        .groupBy("campaign_id", "device_id")
+        .agg(F.min("impression_date").alias("first"), F.collect_set("impression_date").alias("dates"))
+        .select("campaign_id", F.explode("dates").alias("impression_date"), "first")
+        .groupBy("campaign_id", "impression_date")
+        .agg(F.count_if(F.col("first") == F.col("impression_date")).alias("new_devices"))
+    )
+    campaign = Window.partitionBy("campaign_id")
+    reach = F.sum("new_devices").over(campaign.orderBy("impression_date"))
+    return days.withColumn("reach", reach).withColumn("reach_share", F.col("reach") / F.max("reach").over(campaign))
+
+
 # ---------------------------------------------------------------------------
 # Runners
 
@@ -314,3 +335,7 @@ def run_segment_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_weekly_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_validation(read_table(spark, tables_dir, "device_segments"))
+
+
+def run_campaign_reach_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaign_reach_curve(read_table(spark, tables_dir, "impressions"))

@@ -94,3 +94,19 @@ SELECT count(*) AS total_records,
        || '; seg_c: ' || count(DISTINCT CASE WHEN segment = 'segment_c' THEN device_id END) AS message
 FROM device_segments WHERE week_start = DATE '2024-03-11'
 """
+
+# New devices, reach so far and share of the final reach per campaign and day.
+CAMPAIGN_REACH_CURVE_SQL = """
+WITH seen AS (SELECT DISTINCT campaign_id, impression_date, device_id FROM impressions
+              WHERE campaign_id IS NOT NULL AND impression_date IS NOT NULL AND device_id IS NOT NULL),
+days AS (
+    SELECT d.campaign_id, d.impression_date,
+           (SELECT count(DISTINCT device_id) FROM seen s
+            WHERE s.campaign_id = d.campaign_id AND s.impression_date <= d.impression_date) AS reach
+    FROM (SELECT DISTINCT campaign_id, impression_date FROM seen) d
+)
+SELECT campaign_id, impression_date,
+       reach - coalesce(lag(reach) OVER (PARTITION BY campaign_id ORDER BY impression_date), 0) AS new_devices,
+       reach, reach / max(reach) OVER (PARTITION BY campaign_id) AS reach_share
+FROM days
+"""

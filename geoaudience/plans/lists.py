@@ -18,7 +18,8 @@ from geoaudience.functions.text import differs_blank_as_null, greatest_strict
 from geoaudience.operators.geofence import expand_to_cells
 from geoaudience.session import output_dir
 from geoaudience.sources.catalog import add_column_if_missing, create_table_as, truncate_reload
-from geoaudience.sources.tables import read_table
+from geoaudience.sources.releases import live_table, publish_release
+from geoaudience.sources.tables import read_table, stored
 
 LIST_COLUMNS = ["list_id", "list_name", "status", "load_date", "last_update"]
 FEED_COLUMNS = ["list_id", "status", "load_date", "last_update", "feed_ts"]
@@ -99,6 +100,39 @@ def grid_map_rebuild(
     )
 
 
+def due_lists(lists: DataFrame, feed: DataFrame, points: DataFrame, cell_map: DataFrame) -> DataFrame:
+    """Ids of the lists whose part of the live map has to be renewed: stale ones and those with unmapped points."""
+    stale = stale_lists(lists, feed).select("list_id")
+    return stale.unionByName(unmapped_lists(lists, points, cell_map).select("list_id")).distinct()
+
+
+def refreshed_map(cell_map: DataFrame, points: DataFrame, due: DataFrame) -> DataFrame:
+    """``cell_map`` with the rows of the lists in ``due`` rebuilt from their points.
+
+    All other rows stay as they are, repeats and rows without a list included.
+    """
+    due = due.select("list_id")
+    rebuilt = grid_map_rebuild(points.join(due, "list_id", "left_semi"))
+    kept = cell_map.join(due, "list_id", "left_anti")
+    return kept.select(*GRID_MAP_SCHEMA.names).unionByName(rebuilt)
+
+
+def live_map_refresh(
+    lists: DataFrame, feed: DataFrame, points: DataFrame, cell_map: DataFrame, root: str
+) -> DataFrame:
+    """Renew the live grid map where it is due and return it.
+
+    The new map becomes the live one only when it is complete; see
+    :mod:`geoaudience.sources.releases`.  Once a map has been published under
+    ``root``, that one is renewed; ``cell_map`` is the one to start from.
+    """
+    spark = lists.sparkSession
+    live = live_table(spark, root, "grid_cell_map")
+    live = cell_map if live is None else live
+    due = stored(due_lists(lists, feed, points, live), "due_lists")
+    return publish_release(spark, root, {"grid_cell_map": refreshed_map(live, points, due)})["grid_cell_map"]
+
+
 # Largest difference, in metres, between a stored and a recomputed distance that still agrees.
 DISTANCE_TOLERANCE_M = 0.01
 
@@ -232,3 +266,12 @@ def run_location_list_maintenance(spark: SparkSession, tables_dir: str) -> DataF
         output_dir(spark, "location_list_maintenance"),
     )
 
+
+def run_live_map_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return live_map_refresh(
+        read_table(spark, tables_dir, "location_lists"),
+        read_table(spark, tables_dir, "list_feed"),
+        read_table(spark, tables_dir, "target_locations"),
+        read_table(spark, tables_dir, "grid_cell_map"),
+        output_dir(spark, "live_map"),
+    )

@@ -52,6 +52,14 @@ SELECT grid_cell_id, location_id AS point_id, list_id, center_m AS distance_m
 FROM ({cells_within_sql("SELECT location_id, list_id, lat, lon FROM target_locations")})
 """
 
+# The live map with the rows of stale lists and of lists with unmapped points rebuilt.
+LIVE_MAP_REFRESH_SQL = f"""
+WITH due AS (SELECT list_id FROM ({STALE_LISTS_SQL}) UNION SELECT list_id FROM ({UNMAPPED_LISTS_SQL}))
+SELECT * FROM grid_cell_map WHERE list_id IS NULL OR list_id NOT IN (SELECT list_id FROM due)
+UNION ALL
+SELECT * FROM ({GRID_MAP_REBUILD_SQL}) WHERE list_id IN (SELECT list_id FROM due)
+"""
+
 _CENTER_LAT = "((floor(g.grid_cell_id / 3600000) - 900000 + 0.5) / 1e4)"
 _CENTER_LON = "((g.grid_cell_id % 3600000 - 1800000 + 0.5) / 1e4)"
 

@@ -69,6 +69,12 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     )
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the folders directly in ``folder``; none if it doesn't exist."""
+    fs, p = _fs_path(spark, folder)
+    return [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     fs, p = _fs_path(spark, path)
     return int(fs.getFileStatus(p).getLen())
