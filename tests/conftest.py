@@ -40,6 +40,12 @@ def sf001() -> str:
     return str(_data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    """Folder of the 0.1 scale tables."""
+    return str(_data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     """Folder of the 0.001 scale tables."""
