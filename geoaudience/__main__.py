@@ -25,7 +25,9 @@ from geoaudience.plans import (
     households,
     intake,
     lists,
+    models,
     parcels,
+    places,
     privacy,
     signals,
     sketches,
@@ -37,8 +39,8 @@ from geoaudience.streaming import jobs as streaming
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name.removeprefix("run_"): fn
-    for module in (audiences, campaigns, daily, delivery, graphs, households, intake, lists, parcels, privacy, signals,
-                   sketches, transfers, visits, streaming)
+    for module in (audiences, campaigns, daily, delivery, graphs, households, intake, lists, models, parcels, places,
+                   privacy, signals, sketches, transfers, visits, streaming)
     for name, fn in vars(module).items()
     if name.startswith("run_") and callable(fn)
 }
