@@ -186,3 +186,42 @@ def test_nearest_vectors_recall(spark, monkeypatch):
         hits += len(set(best.tolist()) & {i for i, _ in found[k]})
     assert hits / (45 * 20) > 0.9
     assert vector_search.nearest_vectors(df.limit(0), "id", "v", F.lit(True)).count() == 0
+
+
+def recall_and_rows(spark, x: np.ndarray, exact: bool = False) -> float:
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "id long, v array<double>")
+    found: dict[int, set] = {}
+    for r in vector_search.nearest_vectors(df, "id", "v", F.col("id") % 20 == 0, exact=exact).collect():
+        found.setdefault(r.query_id, set()).add(r.id)
+    hits = 0
+    for k in range(0, len(x), 20):
+        score = x @ x[k]
+        score[k] = -np.inf
+        assert len(found[k]) == 20
+        hits += len(found[k] & set(np.argsort(-score)[:20].tolist()))
+    return hits / len(range(0, len(x), 20)) / 20
+
+
+def test_nearest_vectors_of_different_lengths(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(4000, 48))
+    x *= rng.uniform(1, 2, (4000, 1)) / np.linalg.norm(x, axis=1, keepdims=True)
+    assert recall_and_rows(spark, x) > 0.9
+    assert recall_and_rows(spark, x[:1000], exact=True) == 1
+
+
+def test_repeated_ids_take_one_rank(spark):
+    rows = [(k, [1.0, k / 50]) for k in range(30)] + [(29, [1.0, 29 / 50])] * 40 + [(20, [1.0, 0.4])] * 3
+    df = spark.createDataFrame(rows, "id long, v array<double>")
+    found = vector_search.nearest_vectors(df, "id", "v", F.col("id") == 20).orderBy("rank").collect()
+    assert [r.id for r in found] == [k for k in range(29, 8, -1) if k != 20]
+
+
+def test_codes_within_a_radius_are_all_found():
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 1 << 63, (500, 4), np.uint64)
+    values[250:] = values[:250] ^ (np.uint64(1) << rng.integers(0, 60, (250, 4), np.uint64))
+    index = vector_search.HashIndex(values)
+    for query in values[:40]:
+        for radius in (0, 4, 20, 110):
+            assert index.within(query, radius).tolist() == np.flatnonzero(np.bitwise_count(values ^ query).sum(axis=1) <= radius).tolist()
