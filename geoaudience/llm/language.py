@@ -31,6 +31,10 @@ SEGMENT = 1000
 RIDGE = 1e-3
 UNKNOWN = "und"
 
+# Longer texts are cut into pieces of this many bytes, and segments compared this many at a time.
+PIECE = 1 << 18
+_TOGETHER = 1 << 9
+
 _CODES = (1 << 8) + (1 << 16) + (1 << 24)
 
 
@@ -60,13 +64,41 @@ def _grams(texts: pa.Array, segment: int | None = None) -> Iterator[tuple[np.nda
 def gram_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted n-gram codes that occur in each text."""
     sets: list[np.ndarray] = []
-    for rows, owner, codes in _grams(texts):
+    row_of, parts = pieces(texts)
+    for rows, owner, codes in _grams(parts):
         unique = np.unique(owner * _CODES + codes)
         cuts = np.searchsorted(unique, np.arange(len(rows) + 1) * _CODES)
-        sets += [unique[a:b] % _CODES for a, b in zip(cuts[:-1], cuts[1:])]
+        for row, a, b in zip(row_of[rows].tolist(), cuts[:-1], cuts[1:]):
+            own = unique[a:b] % _CODES
+            if row < len(sets):
+                sets[row] = np.union1d(sets[row], own)
+            else:
+                sets.append(own)
     return sets
 
 
+def pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The texts with long ones cut into pieces, between characters, and each piece's row."""
+    texts = as_text(texts)
+    length = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    if not len(texts) or length.max() <= PIECE:
+        return np.arange(len(texts)), texts
+    rows, parts, done = [np.zeros(0, np.int64)], [], 0
+    for row in np.flatnonzero(length > PIECE):
+        data, at = memoryview(texts[int(row)].as_buffer()), 0
+        own = []
+        while at < len(data):
+            end = min(at + PIECE, len(data))
+            while end < len(data) and data[end] & 0xC0 == 0x80:
+                end += 1
+            own.append(bytes(data[at:end]))
+            at = end
+        rows += [np.arange(done, row), np.full(len(own), row)]
+        parts += [texts.slice(done, row - done), pa.array(own, pa.large_binary()).cast(pa.large_string())]
+        done = int(row) + 1
+    return np.concatenate([*rows, np.arange(done, len(texts))]), pa.concat_arrays([*parts, texts.slice(done)])
+
+
 class Landmarks:
     """The kernel between any text and a fixed list of texts."""
 
@@ -89,13 +121,19 @@ class Landmarks:
             self._column = np.full(_CODES, -1, np.int32)
             self._column[self.codes] = np.arange(len(self.codes))
         values = np.zeros((len(texts), self.holds.shape[1]), np.float32)
-        for rows, owner, codes in _grams(texts, SEGMENT):
-            present = np.zeros((len(rows), len(self.codes)), np.float32)
-            column = self._column[codes]
-            present[owner[column >= 0], column[column >= 0]] = 1
-            size = np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
-            np.add.at(values, rows, present @ self.holds / size / np.bincount(rows)[rows][:, None])
-        return values
+        segments = np.zeros(len(texts), np.int64)
+        row_of, parts = pieces(texts)
+        for rows, owner, codes in _grams(parts, SEGMENT):
+            rows, column = row_of[rows], self._column[codes]
+            segments += np.bincount(rows, minlength=len(texts))
+            owner, column = owner[column >= 0], column[column >= 0]
+            for first in range(0, len(rows), _TOGETHER):
+                own = (owner >= first) & (owner < first + _TOGETHER)
+                present = np.zeros((min(_TOGETHER, len(rows) - first), len(self.codes)), np.float32)
+                present[owner[own] - first, column[own]] = 1
+                size = np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
+                np.add.at(values, rows[first : first + _TOGETHER], present @ self.holds / size)
+        return values / np.maximum(1, segments)[:, None].astype(np.float32)
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

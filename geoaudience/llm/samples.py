@@ -17,6 +17,9 @@ def first_per_label(rows: DataFrame, label: str, order: str, most: int) -> DataF
     Only ids and labels are ranked; the other columns never leave the scan
     unless their row is chosen.  Rows with a NULL id are left out.
     """
+    # About twice as many as needed pass the limit on the hash, so no task ranks all rows of a label.
+    counts = F.broadcast(rows.groupBy(label).agg((F.lit(2.0 * most + 50) / F.count("*")).alias("__share")))
+    lowest = F.xxhash64(order) / F.lit(float(1 << 64)) + 0.5 <= F.col("__share")
     place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(order), order))
-    ranked = rows.select(order, label).withColumn("__place", place).where(F.col("__place") <= most)
+    ranked = rows.select(order, label).join(counts, label).where(lowest).withColumn("__place", place).where(F.col("__place") <= most)
     return rows.join(F.broadcast(ranked.select(order).distinct()), order, "left_semi")

@@ -14,6 +14,7 @@ to can hold them, and a lost task leaves no half-written file.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoaudience.llm.text import Memory, blocks, mix, non_letters, ranges, spaces, spell_rows
-from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.session import new_run_dir
 from geoaudience.sources.tables import read_table
 
@@ -35,8 +35,8 @@ END = 2
 SHARD_IDS = 1 << 21
 # About as many keys share an index bucket.
 BUCKET_KEYS = 1 << 15
-# Shards whose lists of documents may be broadcast: some 50 MB.
-BROADCAST_SHARDS = 500
+# Documents whose places in shards may be broadcast: some 50 MB.
+BROADCAST_PLACES = 2_000_000
 # Pieces of text whose ids a task remembers.
 REMEMBERED = 1_000_000
 
@@ -47,7 +47,8 @@ class Encoder:
     Byte-level tokenizers split texts into runs of letters, digits, symbols and
     white space first.  So no token reaches from an ASCII letter to an ASCII
     character of another kind, or from a symbol to white space, and texts are
-    cut there.
+    cut there.  The names of special tokens are found before that, so they are
+    pieces of their own.
     """
 
     def __init__(self, description: str) -> None:
@@ -56,7 +57,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
+        names = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The longest first, as one name may begin another.
+        self.pattern = re.compile(b"|".join(map(re.escape, sorted(names, key=len, reverse=True)))) if names else None
         self.memory = Memory(REMEMBERED)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +67,12 @@ class Encoder:
         lengths = np.array([len(ids) for ids in found], np.int64)
         return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
+    def _keep_whole(self, data: bytes, cut: np.ndarray) -> None:
+        """Cut around the name of every special token, but not inside."""
+        for found in self.pattern.finditer(data):
+            cut[found.start() : found.end() + 1] = False
+            cut[[found.start(), found.end()]] = True
+
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For blocks of texts: all ids, and the number of ids of each text."""
         for block in blocks(texts, spaces()):
@@ -72,6 +81,8 @@ class Encoder:
             cut = np.zeros(len(space) + 1, bool)
             # After a character outside ASCII, which may be of any kind, there is no cut.
             cut[1:-1] = ascii[:-1] & (space[1:] & ~space[:-1] | letter[:-1] & ~letter[1:])
+            if self.pattern:
+                self._keep_whole(block.data.tobytes(), cut)
             cut[block.rows] = True
             edges = np.flatnonzero(cut)
             yield spell_rows(block, edges[:-1], edges[1:], self.memory, self._ids)
@@ -182,8 +193,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end: in
     """Encode ``text`` and write ``shards`` and ``index`` under ``folder``.
 
     ``tokenizer`` is the path of a byte-level tokenizer's description, read
-    here and sent to the tasks.  Special tokens are not added, and their
-    strings in a text are ordinary text; ``end`` follows every document.  A
+    here and sent to the tasks.  Special tokens are not added, but their names
+    in a text become their ids; ``end`` follows every document.  A
     NULL text is empty.  Rows that repeat a ``doc_id`` follow each other and
     are numbered from 0; a NULL id is a key like any other.
     """
@@ -269,7 +280,9 @@ def read_tokens(spark: SparkSession, folder: str, keys: DataFrame) -> DataFrame:
     starts = shards.select("part", "number", F.coalesce(F.sum("n_ids").over(before), F.lit(0).cast("long")).alias("start"))
     stored = new_run_dir(spark, "token-places")
     wanted.join(starts, ["part", "number"]).write.parquet(stored)
-    lists = broadcast_if_small(spark.read.parquet(stored), BROADCAST_SHARDS)
+    lists = spark.read.parquet(stored)
+    places = lists.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    lists = F.broadcast(lists) if places <= BROADCAST_PLACES else lists.hint("merge")
     return (
         shards.select("part", "number", "width", "ids")
         .join(lists, ["part", "number"])

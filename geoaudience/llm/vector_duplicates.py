@@ -128,7 +128,8 @@ def near_equal_vectors(
     double precision, is at least ``cosine``; ``component_id`` is the smallest
     id that links lead to.  Vectors that are NULL, zero, or hold a NULL or a
     number that is not finite link with nothing, and so do vectors of another
-    length.  Ids must be unique and not NULL.
+    length.  Ids may repeat or be NULL: every row is a vector and comes back
+    once, and a group without any id has a NULL one.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -136,10 +137,14 @@ def near_equal_vectors(
     )
     # The length is part of the label, so only vectors of one length meet.
     label = F.xxhash64("label", F.size("vector"))
-    able = rows.where(F.col("label").isNotNull() & usable("vector")).withColumn("label", label)
+    takes_part = F.col("label").isNotNull() & usable("vector")
+    able = rows.where(takes_part).withColumn("label", label)
 
     stored = new_run_dir(spark, "vector-duplicates-distinct")
-    able.groupBy("label", "vector").agg(F.min("id").alias("vec"), F.count("*").alias("times")).write.parquet(stored)
+    # Equal vectors share a number, which stays the same as it is stored once.
+    able.groupBy("label", "vector").agg(F.min("id").alias("least"), F.count("*").alias("times")).withColumn(
+        "vec", F.monotonically_increasing_id()
+    ).write.parquet(stored)
     distinct = spark.read.parquet(stored)
     lengths = [r[0] for r in distinct.select(F.size("vector")).distinct().collect()]
     reach = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-9
@@ -186,22 +191,15 @@ def near_equal_vectors(
 
     counts = found.groupBy("vec").agg(F.sum("links").alias("links"))
     roots = connected_components(found.where("vec != other").select(F.col("vec").alias("src"), F.col("other").alias("dst")))
+    members = distinct.join(roots.withColumnRenamed("node", "vec"), "vec", "left").withColumn("root", F.coalesce("root", "vec"))
+    names = members.groupBy("root").agg(F.min("least").alias("component_id"))
     groups = (
-        distinct.join(counts, "vec", "left")
-        .join(roots.withColumnRenamed("node", "vec"), "vec", "left")
-        .select(
-            "label",
-            "vector",
-            (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"),
-            F.coalesce("root", "vec").alias("component_id"),
-        )
-    )
-    linked = able.join(groups, ["label", "vector"]).select("id", "n_links", "component_id")
-    return (
-        rows.select("id")
-        .join(linked, "id", "left")
-        .select("id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
+        members.join(names, "root")
+        .join(counts, "vec", "left")
+        .select("label", "vector", (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"), "component_id")
     )
+    alone = rows.where(~takes_part).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    return able.join(groups, ["label", "vector"]).select("id", "n_links", "component_id").unionByName(alone)
 
 
 def run_vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

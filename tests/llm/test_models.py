@@ -225,3 +225,44 @@ def test_codes_within_a_radius_are_all_found():
     for query in values[:40]:
         for radius in (0, 4, 20, 110):
             assert index.within(query, radius).tolist() == np.flatnonzero(np.bitwise_count(values ^ query).sum(axis=1) <= radius).tolist()
+
+
+def test_near_equal_vectors_whose_ids_repeat_or_are_missing(spark):
+    one, two, three = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]
+    rows = [(5, one, 1), (5, one, 1), (5, [1.0, 0.01, 0.0], 1), (None, one, 1), (None, two, 1), (None, two, 1), (7, three, 1), (7, three, None), (None, None, 1), (3, [0.0] * 3, 1)]
+    df = spark.createDataFrame(rows, "id long, v array<double>, label int")
+    found = sorted(map(tuple, vector_duplicates.near_equal_vectors(df, "id", "v", "label").collect()), key=str)
+    wanted = [(5, 3, 5)] * 3 + [(None, 3, 5)] + [(None, 1, None)] * 2 + [(7, 0, 7)] * 2 + [(None, 0, None), (3, 0, 3)]
+    assert found == sorted(wanted, key=str)
+
+
+def test_language_of_a_very_long_text_in_bounded_memory(spark):
+    """The texts are made up for the test."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    sets = language.gram_sets(pa.array(["guten tag und auf wiedersehen", "good day and see you soon"]))
+    landmarks = language.Landmarks(sets)
+    short, long = "good day, and see yöu soon. ", "good day, and see yöu soon. " * 400_000
+    landmarks.kernel(pa.array(["x"]))
+    tracemalloc.start()
+    values = landmarks.kernel(pa.array(["", long, short * 40, None]))
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert used < 10 * len(long)
+    assert values[1] == pytest.approx(values[2], abs=0.02) and not values[[0, 3]].any()
+    assert len(language.pieces(pa.array(["a", long, "é" * 200_000, "", "b"]))[0]) > 40
+    rows, parts = language.pieces(pa.array(["a", long, "é" * 200_000, "", "b"]))
+    assert ["".join(t for r, t in zip(rows, parts.to_pylist()) if r == k) for k in range(5)] == ["a", long, "é" * 200_000, "", "b"]
+    assert language.gram_sets(pa.array([long, "b"]))[0].tolist() == language.gram_sets(pa.array([short * 2]))[0].tolist()
+
+
+def test_quality_model_on_held_out_documents(spark, sf01):
+    labels = read_table(spark, sf01, "labels").select("doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, sf01, "documents").select("doc_id", "text")
+    kept = quality.resample(documents, labels.where(~held_out), ["doc_id"]).select("doc_id", F.lit(1).alias("kept"))
+    rows = labels.where(held_out).join(kept, "doc_id", "left").groupBy("quality").agg(F.avg(F.coalesce("kept", F.lit(0))).alias("share"))
+    shares = {r.quality: r.share for r in rows.collect()}
+    assert shares[1] > 0.97 and shares[0] < 0.05

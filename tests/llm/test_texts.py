@@ -170,7 +170,7 @@ def test_shards_are_stable_and_gapless(spark):
 
 
 ODD_TEXTS = [
-    "Hello  world\n x", " a", "a ", "\tq▁r", "é́ﬁ Ａ", "", "   ", None, "日本語 <s> </s> <|endoftext|>", "a  b  c",
+    "Hello  world\n x", " a", "a ", "\tq▁r", "é́ﬁ Ａ", "", "   ", None, "日本語 <s> </s> <|endoftext|>", "a<|endoftext|><|endoftext|> b <|endoftext", "x <|endoftext|>|>\n", "a  b  c",
     "it's don't  'quoted' 3,141.59", "a\x00b", " " * 37, "x" * 3000, "😀😀 ok\r\n\r\n", "the the the. THE!! $$$%%%",
 ]
 
@@ -199,7 +199,6 @@ def test_token_files_equal_the_library(spark, odd_texts, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     token_files.write_token_files(corpus(spark, [(i, t, "a") for i, t in enumerate(odd_texts)]).repartition(7), str(tmp_path / "f"), path)
     keys = spark.range(len(odd_texts) + 50).select("id", token_files.document_key(F.col("id")).alias("key"))
     found = {r.id: r for r in keys.join(token_files.read_tokens(spark, str(tmp_path / "f"), keys), "key").collect()}
