@@ -30,7 +30,7 @@ from geoaudience.sources.tables import read_table
 # Telling words are found among at most this many labelled documents.
 LABELLED = 20_000
 # Of those, at most this many of at most this many bytes are the neighbours to be.
-EXAMPLES = 3_000
+EXAMPLES = 2_000
 EXAMPLE_BYTES = 1 << 14
 # Likelihood ratio statistic from which a word tells: one false word in a million.
 TELLING = 24.0
@@ -39,7 +39,7 @@ EMPHASIS = 10.0
 NEIGHBOURS = 16
 THRESHOLD = 0.3
 
-_BLOCK = 128
+_BLOCK = 256
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
