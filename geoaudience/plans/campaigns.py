@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geoaudience.plans.graphs import ZEROED_DEVICE_ID
+from geoaudience.plans.parcels import device_households
 from geoaudience.session import output_dir
 from geoaudience.sources.tables import read_table
 
@@ -278,10 +280,65 @@ def campaign_reach_curve(impressions: DataFrame) -> DataFrame:
     return days.withColumn("reach", reach).withColumn("reach_share", F.col("reach") / F.max("reach").over(campaign))
 
 
+def household_of_device(signals: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The household whose parcels hold most of a device's signals (ties: lower id).
+
+    The zeroed advertising id stands for many devices and has none.
+    """
+    links = device_households(signals.where(F.col("device_id") != ZEROED_DEVICE_ID), parcels)
+    best = F.min(F.struct((-F.col("signals")).alias("fewer"), "household_id"))
+    return links.groupBy("device_id").agg(best["household_id"].alias("household_id"))
+
+
+def campaign_household_report(
+    impressions: DataFrame, store_visits: DataFrame, segments: DataFrame, households: DataFrame
+) -> DataFrame:
+    """Reach and visits per campaign, counted by household.
+
+    ``households`` gives each device its household.  A household is reached
+    when any of its devices saw the campaign; ``cross_device_households`` are
+    those visited only by devices that did not see it themselves.
+    """
+    saw = impressions.select("campaign_id", "device_id", F.lit(1).alias("seen"), F.lit(False).alias("visited"))
+    came = unsuppressed_visits(store_visits, segments).select(
+        "campaign_id", "device_id", F.lit(0).alias("seen"), F.lit(True).alias("visited")
+    )
+    devices = (
+        saw.unionByName(came)
+        .where(F.col("campaign_id").isNotNull())
+        .groupBy("campaign_id", "device_id")
+        .agg(F.sum("seen").alias("seen"), F.max("visited").alias("visited"))
+    )
+    reached = (
+        devices.join(households, "device_id")
+        .groupBy("campaign_id", "household_id")
+        .agg(
+            F.count_if(F.col("seen") > 0).alias("devices"),
+            F.sum("seen").alias("impressions"),
+            F.max("visited").alias("visited"),
+            F.max(F.col("visited") & (F.col("seen") > 0)).alias("visitor_saw"),
+        )
+        .where(F.col("devices") > 0)
+    )
+    return reached.groupBy("campaign_id").agg(
+        F.count("*").alias("households"),
+        F.sum("devices").alias("devices"),
+        F.sum("impressions").alias("impressions"),
+        F.count_if("visited").alias("visiting_households"),
+        F.count_if(F.col("visited") & ~F.col("visitor_saw")).alias("cross_device_households"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners
 
 
+def run_campaign_household_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    households = household_of_device(read_table(spark, tables_dir, "device_signals"), read_table(spark, tables_dir, "parcels"))
+    names = ("impressions", "store_visits", "device_segments")
+    return campaign_household_report(*(read_table(spark, tables_dir, name) for name in names), households)
+
+
 def run_daily_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_impressions(
         read_table(spark, tables_dir, "impressions"), read_table(spark, tables_dir, "campaigns"), DEFAULT_AS_OF

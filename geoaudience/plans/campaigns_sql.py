@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from geoaudience.plans.parcels_sql import DEVICE_HOUSEHOLDS_SQL
+
 
 def _active(as_of: str) -> str:
     return f"SELECT * FROM campaigns WHERE status = 'active' AND start_date <= DATE '{as_of}'"
@@ -110,3 +112,28 @@ SELECT campaign_id, impression_date,
        reach, reach / max(reach) OVER (PARTITION BY campaign_id) AS reach_share
 FROM days
 """
+
+# Reach and visits per campaign, by household.
+CAMPAIGN_HOUSEHOLD_REPORT_SQL = f"""
+WITH homes AS (
+    SELECT device_id, household_id FROM ({DEVICE_HOUSEHOLDS_SQL})
+    WHERE device_id <> '00000000-0000-0000-0000-000000000000'
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY signals DESC, household_id) = 1
+),
+seen AS (SELECT i.campaign_id, h.household_id, h.device_id FROM impressions i JOIN homes h USING (device_id)
+         WHERE i.campaign_id IS NOT NULL),
+reached AS (SELECT campaign_id, household_id, count(DISTINCT device_id) AS devices, count(*) AS impressions
+            FROM seen GROUP BY 1, 2),
+visitors AS (
+    SELECT DISTINCT v.campaign_id, h.household_id, v.device_id,
+           (v.campaign_id, v.device_id) IN (SELECT (campaign_id, device_id) FROM seen) AS saw
+    FROM store_visits v JOIN homes h USING (device_id)
+    WHERE v.campaign_id IS NOT NULL
+      AND v.device_id NOT IN (SELECT device_id FROM device_segments WHERE segment = 'suppressed' AND device_id IS NOT NULL)
+),
+visiting AS (SELECT campaign_id, household_id, bool_or(saw) AS saw FROM visitors GROUP BY 1, 2)
+SELECT campaign_id, count(*) AS households, CAST(sum(devices) AS BIGINT) AS devices,
+       CAST(sum(impressions) AS BIGINT) AS impressions, count(saw) AS visiting_households,
+       count(*) FILTER (WHERE NOT saw) AS cross_device_households
+FROM reached LEFT JOIN visiting USING (campaign_id, household_id) GROUP BY campaign_id
+"""

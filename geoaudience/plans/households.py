@@ -23,7 +23,8 @@ from geoaudience.functions.text import (
 from geoaudience.operators.sequence import number_globally
 from geoaudience.operators.updates import fill_from, left_join_spreading_nulls, update_where
 from geoaudience.session import output_dir
-from geoaudience.sources.tables import read_table, replace_table
+from geoaudience.sources.releases import live_table, publish_release
+from geoaudience.sources.tables import read_table, replace_table, stored
 
 RECORD_COLUMNS = [
     "household_id",
@@ -138,6 +139,27 @@ def household_graph_build(
     return spark.read.parquet(f"{out_dir}/household_records")
 
 
+def household_graph_publish(
+    records: DataFrame, postal_households: DataFrame, parcels: DataFrame, root: str
+) -> DataFrame:
+    """Bring new households into use; return the updated records.
+
+    Records without a household take the one minted for their postal code, and
+    then a parcel.  The household reference gains the new households as
+    entries of the primary provider, so later runs match their codes and mint
+    nothing for them.  Records and reference are published together.
+    """
+    matched = stored(household_match(postal_code_extend(records), postal_households), "matched_records")
+    minted = stored(household_mint_ids(matched, postal_households), "minted_households")
+    housed = fill_from(matched, "postal_code_ext", "household_id", minted, "postal_code_ext", "household_id")
+    added = minted.select("postal_code_ext", "household_id", F.lit(PRIMARY_PROVIDER).alias("provider"))
+    tables = {
+        "household_records": parcel_link(housed, parcels),
+        "postal_households": postal_households.unionByName(added, allowMissingColumns=True),
+    }
+    return publish_release(records.sparkSession, root, tables)["household_records"]
+
+
 def address_parse(raw: DataFrame, column: str = "address_1") -> DataFrame:
     """Clean and classify raw addresses; NULL and all-space values are dropped.
 
@@ -199,6 +221,14 @@ def run_household_graph_build(spark: SparkSession, tables_dir: str) -> DataFrame
     return household_graph_build(records, postal, parcels, output_dir(spark, "household_graph"))
 
 
+def run_household_graph_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """With an output root, the reference published by the last run is the one that is extended."""
+    records, postal, parcels = _inputs(spark, tables_dir)
+    root = output_dir(spark, "household_graph_publish")
+    live = live_table(spark, root, "postal_households")
+    return household_graph_publish(records, postal if live is None else live, parcels, root)
+
+
 def run_address_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_parse(read_table(spark, tables_dir, "household_records"))
 

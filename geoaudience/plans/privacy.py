@@ -1,4 +1,4 @@
-"""Erasing the data of devices that opted out.
+"""Erasing the data of devices that opted out, and publishing presence without showing anyone.
 
 A device opts out by a row of the suppression segment, in any week.  All its
 rows leave the device tables, except those opt-out rows, which stay as the
@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoaudience.functions import geo
 from geoaudience.operators.joins import broadcast_if_small
 from geoaudience.plans.campaigns import SUPPRESSED_SEGMENT, suppression_list
 from geoaudience.session import output_dir
 from geoaudience.sources.releases import live_table, publish_release
-from geoaudience.sources.tables import read_table, stored
+from geoaudience.sources.tables import read_table, replace_table, stored
 
 DEVICE_TABLES = ("device_signals", "device_pings", "impressions", "store_visits", "device_segments")
+# Fewest devices that a cell of a published map may show.
+MIN_DEVICES_SHOWN = 10
 
 
 def _erasable(name: str) -> Column:
@@ -63,6 +66,32 @@ def device_erasure(tables: dict[str, DataFrame], root: str) -> DataFrame:
     return publish_release(spark, root, remaining | receipt)["erasure_receipt"]
 
 
+def anonymous_presence_map(signals: DataFrame, out_dir: str, min_devices: int = MIN_DEVICES_SHOWN) -> DataFrame:
+    """Publish how many devices were seen per cell, in cells as fine as ``min_devices`` allows.
+
+    Cells with enough devices are published and their signals used up; the
+    others are counted anew in the next coarser grid.  What is too rare even
+    for cells of one degree is not published.  Each grid works on the distinct
+    devices and cells that the finer one left, stored in between.
+    """
+    last = 180 * geo.scale(geo.DEFAULT_ACCURACY) * 360 * geo.scale(geo.DEFAULT_ACCURACY) - 1
+    left = signals.where(F.col("grid_cell_id").between(1, last)).select("device_id", "grid_cell_id")
+    published = None
+    for accuracy in range(geo.DEFAULT_ACCURACY, -1, -1):
+        if published is not None:
+            left = left.withColumn("grid_cell_id", geo.coarser_cell("grid_cell_id", accuracy + 1, accuracy))
+        left = stored(left.distinct(), f"presence_{accuracy}")
+        counts = left.groupBy("grid_cell_id").agg(F.count("*").alias("devices")).where(F.col("devices") >= min_devices)
+        shown = counts.select(F.lit(accuracy).alias("accuracy"), "grid_cell_id", "devices")
+        published = shown if published is None else published.unionByName(shown)
+        left = left.join(counts, "grid_cell_id", "left_anti")
+    return replace_table(published, f"{out_dir}/presence_map")
+
+
+def run_anonymous_presence_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anonymous_presence_map(read_table(spark, tables_dir, "device_signals"), output_dir(spark, "presence_map"))
+
+
 def run_device_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {name: read_table(spark, tables_dir, name) for name in DEVICE_TABLES}
     return device_erasure(tables, output_dir(spark, "device_erasure"))

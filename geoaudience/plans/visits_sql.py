@@ -42,3 +42,36 @@ far AS (
 SELECT location_id, count(*) AS visitors, quantile_disc(m, 0.5) AS median_m, quantile_disc(m, 0.8) AS p80_m
 FROM far GROUP BY location_id
 """
+
+# Devices in common for every pair of locations.
+STORE_CROSS_VISITS_SQL = f"""
+WITH visitors AS (
+    SELECT DISTINCT location_id, device_id FROM ({_ALL_MATCHES_SQL})
+    WHERE device_id <> '00000000-0000-0000-0000-000000000000'
+),
+totals AS (SELECT location_id, count(*) AS n FROM visitors GROUP BY location_id)
+SELECT a.location_id AS location_1, b.location_id AS location_2, count(*) AS shared_visitors,
+       any_value(t.n) AS visitors_1, any_value(u.n) AS visitors_2
+FROM visitors a JOIN visitors b ON a.device_id = b.device_id AND a.location_id < b.location_id
+JOIN totals t ON t.location_id = a.location_id JOIN totals u ON u.location_id = b.location_id
+GROUP BY 1, 2
+"""
+
+# First sighting per device, nearest store and day, for each campaign seen by then.
+STORE_VISIT_BUILD_SQL = f"""
+WITH stores AS (SELECT location_id, lat, lon FROM target_locations WHERE status IN (0, 2, 3, 5) AND {VALID_POSITION_SQL}),
+pings AS (SELECT DISTINCT device_id, ping_ts, lat, lon FROM device_pings WHERE ping_ts IS NOT NULL AND {VALID_POSITION_SQL}),
+near AS (
+    SELECT p.device_id, p.ping_ts, p.lat, p.lon, s.location_id, {haversine_sql('p.lat', 'p.lon', 's.lat', 's.lon')} AS m
+    FROM pings p JOIN stores s ON s.lat BETWEEN p.lat - 0.001 AND p.lat + 0.001
+),
+visits AS (
+    SELECT device_id, location_id, CAST(ping_ts AS DATE) AS day, min(ping_ts) AS visit_ts
+    FROM (SELECT device_id, ping_ts, arg_min(location_id, (m, location_id)) AS location_id
+          FROM near WHERE m <= 91.44 GROUP BY device_id, ping_ts, lat, lon)
+    GROUP BY 1, 2, 3
+)
+SELECT DISTINCT i.campaign_id, v.device_id, v.location_id, v.visit_ts
+FROM visits v JOIN impressions i ON i.device_id = v.device_id AND i.impression_date <= v.day
+WHERE i.campaign_id IS NOT NULL
+"""
