@@ -37,6 +37,11 @@ def test_pairs_of_stores_are_counted_where_they_arise(tables):
     assert not any("hashpartitioning(" in line and "location_2" in line for line in plan.splitlines())
 
 
+def test_home_distances_are_shuffled_without_devices(tables):
+    plan = _plan(visits.store_catchment(*tables))
+    assert "hashpartitioning(location_id" in plan and "device_id" not in plan
+
+
 def test_busy_and_other_keys_are_all_worked_on(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("key"))
     rows = rows.unionByName(spark.createDataFrame([(None,)] * 5, "key long"))
