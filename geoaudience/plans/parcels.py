@@ -5,20 +5,20 @@ coarse (accuracy-3, about 111 m) cells its 100 m circle touches; each observed
 fine cell looks up the coarse cell holding its centre.  Any parcel within
 100 m of a centre is found this way, so an equi-join on the coarse id followed
 by an exact distance filter returns every candidate and no all-pairs product
-is ever formed.  The nearest candidate per cell is an aggregation (``min`` of
-(distance, parcel_id)), which is reduced map-side.
+is ever formed.  The parcels of a coarse cell are one row, so the nearest one is
+found while joining and candidates are neither sorted nor shuffled.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoaudience.functions import geo
 from geoaudience.operators.geofence import expand_to_cells
-from geoaudience.operators.joins import broadcast_if_small
+from geoaudience.operators.joins import fits_broadcast
 from geoaudience.sources.catalog import external_table
 from geoaudience.sources.tables import read_table, table_path
 
@@ -50,25 +50,23 @@ def resolve_cells(
     ``cells`` has grid_cell_id, center_lat and center_lon.  Cells without a
     parcel in range produce no row.
     """
-    coverage = broadcast_if_small(
-        expand_to_cells(
-            parcels.where(F.col("parcel_id").isNotNull()).select("parcel_id", "lat", "lon"),
-            radius_m=radius_m,
-            accuracy=coarse_accuracy,
-        ).select(F.col("grid_cell_id").alias("coarse_id"), "parcel_id", "lat", "lon")
+    # Of parcels at one position the lowest id is the nearest to every cell.
+    positions = parcels.groupBy("lat", "lon").agg(F.min("parcel_id").alias("parcel_id")).where(F.col("parcel_id").isNotNull())
+    coverage = expand_to_cells(positions, radius_m=radius_m, accuracy=coarse_accuracy).select(
+        F.col("grid_cell_id").alias("coarse_id"), "parcel_id", "lat", "lon"
     )
+    near = coverage.groupBy("coarse_id").agg(F.collect_list(F.struct("lat", "lon", "parcel_id")).alias("near"))
+    near = F.broadcast(near) if fits_broadcast(coverage) else near.hint("merge")
     probes = cells.withColumn(
         "coarse_id", geo.cell_id(F.col("center_lat"), F.col("center_lon"), coarse_accuracy)
     )
-    candidates = probes.join(coverage, "coarse_id").withColumn(
-        "distance_m", geo.haversine_m("center_lat", "center_lon", "lat", "lon")
-    )
-    nearest = (
-        candidates.where(F.col("distance_m") <= radius_m)
-        .groupBy("grid_cell_id")
-        .agg(F.min(F.struct("distance_m", "parcel_id")).alias("best"))
-    )
-    return nearest.select("grid_cell_id", "best.parcel_id", "best.distance_m")
+
+    def measured(parcel: Column) -> Column:
+        distance = geo.haversine_m("center_lat", "center_lon", parcel["lat"], parcel["lon"])
+        return F.struct(distance.alias("distance_m"), parcel["parcel_id"].alias("parcel_id"))
+
+    nearest = probes.join(near, "coarse_id").select("grid_cell_id", F.array_min(F.transform("near", measured)).alias("best"))
+    return nearest.where(F.col("best.distance_m") <= radius_m).select("grid_cell_id", "best.parcel_id", "best.distance_m")
 
 
 def resolve_location(signals: DataFrame, parcels: DataFrame, radius_m: float = PARCEL_RADIUS_M) -> DataFrame:

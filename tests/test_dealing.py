@@ -42,6 +42,11 @@ def test_home_distances_are_shuffled_without_devices(tables):
     assert "hashpartitioning(location_id" in plan and "device_id" not in plan
 
 
+def test_nearest_parcel_is_found_without_sorting_candidates(spark, sf0001, tables):
+    plan = _plan(parcels.resolve_location(tables[0], spark.read.parquet(f"{sf0001}/parcels.parquet")))
+    assert "SortAggregate" not in plan
+
+
 def test_busy_and_other_keys_are_all_worked_on(spark):
     rows = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(-1).alias("key"))
     rows = rows.unionByName(spark.createDataFrame([(None,)] * 5, "key long"))
