@@ -286,7 +286,7 @@ def first_visits(
     source_type: str = VISIT_SOURCE,
 ) -> DataFrame:
     """Each device's earliest matched signal per location in the window."""
-    return earliest_match(join_geofences(visit_signals(signals, start, end, source_type), fences))
+    return matches_by_device(visit_signals(signals, start, end, source_type), fences, earliest_match)
 
 
 def visit_rollup(visits: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def tables(spark, sf0001, monkeypatch):
     return [spark.read.parquet(f"{sf0001}/{name}.parquet") for name in TABLES]
 
 
-@pytest.mark.parametrize("job", [delivery.match_signals, delivery.device_dwell, delivery.dwell_sessions])
+@pytest.mark.parametrize("job", [delivery.match_signals, delivery.first_visits, delivery.device_dwell, delivery.dwell_sessions])
 def test_matches_are_not_shuffled(tables, job):
     signals, locations = tables
     plan = _plan(job(signals, delivery.geofences(locations)))
