@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoaudience.functions import geo
 from geoaudience.operators.components import connected_components
+from geoaudience.operators.dealing import work_by
 from geoaudience.plans.delivery import ZONE_ACCURACY
 from geoaudience.sources.tables import read_table, stored
 
@@ -35,16 +36,23 @@ def _around(zone: str) -> Column:
 def zone_places(seen: DataFrame, core_signals: int, core_days: int) -> DataFrame:
     """``(device_id, zone_id, place)`` of all zones that belong to a place.
 
-    ``seen`` has one row per device, zone and day with its ``signals``.
+    ``seen`` has the ``signals`` per device, zone and day, in one or more rows.
     """
     key = ["device_id", "zone_id"]
-    spread = seen.select("device_id", "zone_id", F.explode(_around("zone_id")).alias("near"), "day", "signals")
-    density = (
-        spread.groupBy("device_id", F.col("near").alias("zone_id"), "day")
-        .agg(F.sum("signals").alias("signals"), F.max((F.col("near") == F.col("zone_id")).cast("int")).alias("own"))
-        .groupBy(*key)
-        .agg(F.sum("signals").alias("density"), F.count("*").alias("days"), F.max("own").alias("own"))
-        .where("own = 1")
+
+    def dense(some: DataFrame) -> DataFrame:
+        spread = some.select("device_id", "zone_id", F.explode(_around("zone_id")).alias("near"), "day", "signals")
+        return (
+            spread.groupBy("device_id", F.col("near").alias("zone_id"), "day")
+            .agg(F.sum("signals").alias("signals"), F.max((F.col("near") == F.col("zone_id")).cast("int")).alias("own"))
+            .groupBy(*key)
+            .agg(F.sum("signals").alias("density"), F.count("*").alias("days"), F.max("own").alias("own"))
+            .where("own = 1")
+        )
+
+    # Each zone spreads to nine; dealt by device, those rows are summed where they arise.
+    density = work_by(
+        seen, "device_id", dense, lambda busy: dense(busy.groupBy(*key, "day").agg(F.sum("signals").alias("signals")))
     )
     zones = stored(density.select(*key, "density", ((F.col("density") >= core_signals) & (F.col("days") >= core_days)).alias("core")), "zones")
     cores = zones.where("core").select("device_id", F.explode(_around("zone_id")).alias("zone_id"), F.col("zone_id").alias("of"), "density")
@@ -71,15 +79,16 @@ def device_places(signals: DataFrame, core_signals: int = CORE_SIGNALS, core_day
     timed = signals.where(F.col("observation_ts").isNotNull() & F.col("device_id").isNotNull() & zone.isNotNull())
     night = (hour >= NIGHT[0]) | (hour < NIGHT[1])
     cells = stored(
-        timed.select("device_id", "observation_ts", "grid_cell_id").distinct()
-        .groupBy("device_id", "grid_cell_id", F.to_date("observation_ts").alias("day"))
-        .agg(F.count("*").alias("signals"), F.count_if(night).alias("nights"))
-        .withColumn("zone_id", zone),
+        work_by(
+            timed.select("device_id", "observation_ts", "grid_cell_id"),
+            "device_id",
+            lambda some: some.distinct()
+            .groupBy("device_id", "grid_cell_id", F.to_date("observation_ts").alias("day"))
+            .agg(F.count("*").alias("signals"), F.count_if(night).alias("nights")),
+        ).withColumn("zone_id", zone),
         "device_cells",
     )
-    places = zone_places(
-        cells.groupBy("device_id", "zone_id", "day").agg(F.sum("signals").alias("signals")), core_signals, core_days
-    )
+    places = zone_places(cells.select("device_id", "zone_id", "day", "signals"), core_signals, core_days)
     # Columns are taken on the side of the place's own zone, so that means hold across the antimeridian.
     row, col = geo.cell_row_col_near("grid_cell_id", geo.cell_center("place", ZONE_ACCURACY)["lon"])
     s, weight = float(geo.scale(geo.DEFAULT_ACCURACY)), F.col("signals")

@@ -42,6 +42,15 @@ def test_home_distances_are_shuffled_without_devices(tables):
     assert "hashpartitioning(location_id" in plan and "device_id" not in plan
 
 
+def test_zones_spread_to_their_neighbours_without_a_shuffle(tables, monkeypatch):
+    plans = {}
+    write = places.stored
+    monkeypatch.setattr(places, "stored", lambda df, name: plans.setdefault(name, _plan(df)) and write(df, name))
+    places.device_places(tables[0])
+    assert "Generate" in plans["zones"] and "hashpartitioning(device_id" in plans["zones"]
+    assert not any("hashpartitioning(" in line and "zone_id" in line for line in plans["zones"].splitlines())
+
+
 def test_nearest_parcel_is_found_without_sorting_candidates(spark, sf0001, tables):
     plan = _plan(parcels.resolve_location(tables[0], spark.read.parquet(f"{sf0001}/parcels.parquet")))
     assert "SortAggregate" not in plan
