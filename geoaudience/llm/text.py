@@ -128,35 +128,62 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Memory:
-    """The token ids of pieces of text by their hash, for about as many as ``most``."""
+    """The token ids of pieces of text by their hash, for about as many as ``most``.
+
+    A table with at least twice as many slots as pieces: a piece lies in the
+    slot its hash names, or in the next free one.  So adding some pieces takes
+    no longer when many are known.
+    """
 
     def __init__(self, most: int) -> None:
         self.most = most
-        self._clear()
-
-    def _clear(self) -> None:
-        self.keys, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-        self.first, self.length = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._clear(0)
+
+    def _clear(self, room: int) -> None:
+        slots = 1 << (2 * max(self.most, room)).bit_length()
+        self.keys, self.length = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+        # Where a piece's ids begin; negative in a free slot.
+        self.first = np.full(slots, -1, np.int64)
+        self.ids, self.n_ids, self.known = np.zeros(1 << 16, np.int32), 0, 0
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The slot of each key, or the free slot where it belongs."""
+        last = len(self.keys) - 1
+        at = (keys & np.uint64(last)).astype(np.int64)
+        left = np.arange(len(keys))
+        while True:
+            slots = at[left]
+            left = left[(self.first[slots] >= 0) & (self.keys[slots] != keys[left])]
+            if not len(left):
+                return at
+            at[left] = (at[left] + 1) & last
 
     def missing(self, keys: np.ndarray) -> np.ndarray:
         """Which of the distinct keys are not known yet; old ones go if there are too many."""
-        if len(self.keys) > self.most:
-            self._clear()
-        return np.flatnonzero(~np.isin(keys, self.keys, assume_unique=True))
+        if 2 * (self.known + len(keys)) > len(self.keys):
+            self._clear(len(keys))
+        return np.flatnonzero(self.first[self._find(keys)] < 0)
 
     def add(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         """Remember new keys and their ids, which follow each other in ``ids``."""
-        keys = np.concatenate((self.keys, keys))
-        order = np.argsort(keys)
-        first = np.concatenate((self.first, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.keys, self.first = keys[order], first[order]
-        self.length = np.concatenate((self.length, lengths))[order]
-        self.ids = np.concatenate((self.ids, ids.astype(np.int32)))
+        end = self.n_ids + len(ids)
+        if end > len(self.ids):
+            self.ids = np.concatenate((self.ids[: self.n_ids], np.zeros(2 * end - self.n_ids, np.int32)))
+        self.ids[self.n_ids : end] = ids
+        first = self.n_ids + np.cumsum(lengths) - lengths
+        self.n_ids, self.known = end, self.known + len(keys)
+        left = np.arange(len(keys))
+        while len(left):
+            # Of keys that meet in one free slot, one stays.
+            slots, stays = np.unique(self._find(keys[left]), return_index=True)
+            own = left[stays]
+            self.keys[slots], self.first[slots], self.length[slots] = keys[own], first[own], lengths[own]
+            left = np.delete(left, stays)
 
     def spell(self, keys: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``keys[place]``, one after the other, and each one's number of ids."""
-        at = np.searchsorted(self.keys, keys)
-        length = self.length[at][place]
+        at = self._find(keys)
+        length = self.length[at].astype(np.int64)[place]
         return self.ids[ranges(self.first[at][place], length)], length
 
 

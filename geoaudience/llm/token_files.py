@@ -39,6 +39,17 @@ BUCKET_KEYS = 1 << 15
 BROADCAST_PLACES = 2_000_000
 # Pieces of text whose ids a task remembers.
 REMEMBERED = 1_000_000
+# Pieces of text encoded as one, between special tokens.
+JOINED = 50
+
+
+def _keeps_apart(token, special) -> bool:
+    """Whether a special token is found between any two texts, and changes neither."""
+    name = token.content
+    plain = not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+    # No other name may begin in the text before it, or reach into the text after it.
+    others = [t.content for t in special if t.content != name]
+    return plain and name[0] not in name[1:] and not any(name[0] in o[1:] or o.startswith(name) for o in others)
 
 
 class Encoder:
@@ -48,7 +59,8 @@ class Encoder:
     white space first.  So no token reaches from an ASCII letter to an ASCII
     character of another kind, or from a symbol to white space, and texts are
     cut there.  The names of special tokens are found before that, so they are
-    pieces of their own.
+    pieces of their own.  For the same reason such a name keeps pieces apart
+    that are encoded as one text, which takes half the time.
     """
 
     def __init__(self, description: str) -> None:
@@ -57,12 +69,22 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(description)
-        names = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = self.tokenizer.get_added_tokens_decoder()
+        names = [t.content.encode() for t in special.values()]
         # The longest first, as one name may begin another.
         self.pattern = re.compile(b"|".join(map(re.escape, sorted(names, key=len, reverse=True)))) if names else None
+        self.border = next((i for i, t in special.items() if _keeps_apart(t, special.values())), None)
+        self.border_name = "" if self.border is None else special[self.border].content
         self.memory = Memory(REMEMBERED)
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self.border is not None and self.border_name not in texts:
+            groups = (texts[i : i + JOINED] for i in range(0, len(texts), JOINED))
+            joined = [self.border_name.join([*group, ""]) for group in groups]
+            found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids, np.int32) for e in found])
+            inside = ids != self.border
+            return ids[inside], np.diff(np.flatnonzero(~inside), prepend=-1) - 1
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.array([len(ids) for ids in found], np.int64)
         return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths

@@ -211,6 +211,33 @@ def test_token_files_equal_the_library(spark, odd_texts, tmp_path):
         start += len(ids)
 
 
+def test_short_pieces_are_encoded_together():
+    """The library gets few long texts, and still every piece is encoded by itself."""
+    import pyarrow as pa
+    from tokenizers import AddedToken, Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
+    texts = [" ".join(f"{word}a{word}" for word in range(i, i + 40)) for i in range(0, 2000, 40)]
+    texts += ["", "a<|endoftext|>b  <|endoftext|><|endoftext|>", None, "new words, é中\n and  spaces "]
+    # The second has names that another name overlaps, so that none can stand between two texts.
+    overlapped = Tokenizer.from_str(tokenizer.to_str())
+    overlapped.add_special_tokens([AddedToken("a<|", normalized=False)])
+    for library, most in ((tokenizer, 200), (overlapped, 10_000)):
+        encoder, given = token_files.Encoder(library.to_str()), []
+
+        class Counting:
+            def encode_batch_fast(self, texts, **options):
+                given.extend(texts)
+                return library.encode_batch_fast(texts, **options)
+
+        encoder.tokenizer = Counting()
+        for part in (texts[:50], texts[50:]):
+            for ids, lengths in encoder.encode(pa.array(part)):
+                want = [library.encode(t or "", add_special_tokens=False).ids for t in part]
+                assert lengths.tolist() == [len(w) for w in want] and ids.tolist() == sum(want, [])
+        assert 0 < len(given) < most
+
+
 def test_perfect_hash_fills_every_slot():
     import numpy as np
 
