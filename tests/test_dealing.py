@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from geoaudience.functions import geo
 from geoaudience.operators import dealing
 from geoaudience.operators.geofence import expand_to_cells
 from geoaudience.plans import delivery, parcels, places, visits
@@ -31,6 +32,42 @@ def test_matches_are_not_shuffled(tables, job):
     assert any("device_id" in line for line in dealt) and not any("location_id" in line for line in dealt)
 
 
+@pytest.mark.parametrize("job", [delivery.match_signals, delivery.dwell_sessions])
+def test_matches_of_a_busy_device_are_not_shuffled(spark, sf0001, monkeypatch, job):
+    """One device nearly everywhere: its signals are dealt by area, with the same result."""
+    signals, locations = (spark.read.parquet(f"{sf0001}/{name}.parquet") for name in TABLES)
+    # Stores and signals on both sides of borders between areas, of the antimeridian, and near a pole.
+    edge = [(0.01, 179.99995), (0.01, -179.9999), (0.01, 0.00001), (0.02, 89.9999), (88.9999, -0.00001), (89.6, 5.0)]
+    rows = [(i, 0, "store", "R", lat, lon) for i, (lat, lon) in enumerate(edge)]
+    extra = spark.createDataFrame(rows, "location_id long, status int, location_name string, region_name string, lat double, lon double")
+    fences = delivery.geofences(locations.select(extra.columns).unionByName(extra)).localCheckpoint()
+    at = F.timestamp_seconds(F.lit(1709294400) + F.col("grid_cell_id") % 9000).cast("timestamp_ntz")
+    cells = expand_to_cells(extra, radius_m=120).where("abs(offset_lon) < 20 or offset_lon % 50 = 0").select("grid_cell_id", at.alias("observation_ts"), F.to_date(at).alias("observation_date"), F.lit("primary").alias("source_type"))
+    seen = signals.select("grid_cell_id", "observation_ts", "observation_date", "source_type").unionByName(cells)
+    seen = seen.withColumn("device_id", F.lit("d")).localCheckpoint()
+
+    # The device as any other, then as a busy one in areas that are not.
+    monkeypatch.setattr(dealing, "busy_buckets", lambda *_: [])
+    want = sorted(map(repr, job(seen, fences).collect()))
+    buckets = list(range(dealing.BUCKETS))
+    monkeypatch.setattr(dealing, "busy_buckets", lambda df, key: buckets if key == "device_id" else [])
+    got = job(seen, fences)
+    assert len(want) > 100 and sorted(map(repr, got.collect())) == want
+    assert not any("hashpartitioning(" in line and "location_id" in line for line in _plan(got).splitlines())
+
+
+def test_one_id_of_two_stores_is_numbered_as_one(spark, monkeypatch):
+    rows = [(1, 0, "store", "R", lat, 10.0005) for lat in (0.0005, 1.0005)]
+    stores = spark.createDataFrame(rows, "location_id long, status int, location_name string, region_name string, lat double, lon double")
+    cells = stores.select(geo.cell_id("lat", "lon").alias("grid_cell_id"), F.lit("d").alias("device_id"))
+    day = F.lit("2024-03-05")
+    seen = cells.withColumns({"observation_ts": day.cast("timestamp_ntz"), "observation_date": day.cast("date"), "source_type": F.lit("primary")})
+    buckets = list(range(dealing.BUCKETS))
+    monkeypatch.setattr(dealing, "busy_buckets", lambda df, key: buckets if key == "device_id" else [])
+    got = delivery.match_signals(seen, delivery.geofences(stores)).collect()
+    assert sorted(r["visit_sequence"] for r in got) == [1, 2]
+
+
 def test_pairs_of_stores_are_counted_where_they_arise(tables):
     plan = _plan(visits.store_cross_visits(*tables))
     assert "hashpartitioning(location_1" in plan
