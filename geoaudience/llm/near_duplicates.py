@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoaudience.llm.linking import Linked
+from geoaudience.llm.linking import Linked, stars
 from geoaudience.llm.row_keys import ROW, with_row_keys
 from geoaudience.llm.text import blocks, mix, ranges, spaces
 from geoaudience.operators.components import connected_components
@@ -262,10 +262,10 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _linked(compare: Callable[[pa.Table], list[tuple[int, int]]]):
-    """Apply ``compare`` to each group and return all links."""
+    """Apply ``compare`` to each group and link what it links, as stars, whose components take fewer rounds to find."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [link for group in _groups(batches) for link in compare(group)]
+        found = stars([link for group in _groups(batches) for link in compare(group)])
         src, dst = zip(*found) if found else ((), ())
         yield pa.record_batch([pa.array(src, pa.int64()), pa.array(dst, pa.int64())], names=["src", "dst"])
 
@@ -367,7 +367,9 @@ def keep_one_of_each(documents: DataFrame, **options) -> DataFrame:
     rows = with_row_keys(documents, "near-duplicate-rows")
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"), ROW)
     groups = near_duplicates(rows.withColumn("__name", name), id_column="__name", **options)
-    first = groups.where(F.col(f"__name.{ROW}") == F.col(f"component_id.{ROW}")).select(f"__name.{ROW}")
+    path = new_run_dir(documents.sparkSession, "near-duplicate-firsts")
+    groups.where(F.col(f"__name.{ROW}") == F.col(f"component_id.{ROW}")).select(f"__name.{ROW}").write.parquet(path)
+    first = documents.sparkSession.read.parquet(path)
     return rows.join(broadcast_if_small(first), ROW, "left_semi").select(*documents.columns)
 
 

@@ -187,7 +187,9 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     )
     texts = spark.read.parquet(path)
     groups = near_duplicates(texts, id_column="name")
-    first = groups.groupBy("component_id", "name.toxic").agg(F.min("name").alias("name")).select("name")
+    path = new_run_dir(spark, "toxicity-firsts")
+    groups.groupBy("component_id", "name.toxic").agg(F.min("name").alias("name")).select("name").write.parquet(path)
+    first = spark.read.parquet(path)
     path = new_run_dir(spark, "toxicity-examples")
     texts.join(broadcast_if_small(first), "name", "left_semi").select("doc_id", "text", "toxic").write.parquet(path)
     return spark.read.parquet(path)

@@ -23,29 +23,24 @@ from geoaudience.session import ensure_checkpoint_dir
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    """Each edge both ways, from one pass over ``edges``."""
+    ways = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    return edges.select(F.explode(ways).alias("way")).select("way.u", "way.v")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to its smallest one: one edge, larger end first, for each of ``edges``."""
     both = _undirected(edges)
     mins = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-    return (
-        both.join(mins, "u")
-        .where(F.col("v") > F.col("u"))
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .where(F.col("u") != F.col("v"))
-        .distinct()
-    )
+    return both.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    hi = F.greatest("u", "v")
-    lo = F.least("u", "v")
-    directed = edges.select(hi.alias("u"), lo.alias("v"))
+def _small_star(directed: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; edges lead from the larger end."""
     mins = directed.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = directed.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centres = mins.select("u", F.col("m").alias("v"))
-    return spokes.unionByName(centres).where(F.col("u") != F.col("v")).distinct()
+    # The edge to the smallest neighbour itself becomes that of the node.
+    end = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+    return directed.join(mins, "u").select(end.alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

@@ -15,7 +15,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from geoaudience.llm import mixing, near_duplicates, sentence_pieces, sharding, token_files
+from geoaudience.llm import linking, mixing, near_duplicates, sentence_pieces, sharding, token_files
+from geoaudience.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
 
@@ -121,6 +122,25 @@ def test_one_of_each_group_stays_when_ids_repeat_or_are_missing(spark):
     assert sorted(map(tuple, kept), key=str) == sorted(wanted, key=str)
 
 
+def test_links_of_a_task_become_stars():
+    links = [(5, 4), (4, 3), (3, 9), (8, 7), (9, 5), (6, 8), (2, 2)]
+    assert sorted(linking.stars(links)) == [(4, 3), (5, 3), (7, 6), (8, 6), (9, 3)]
+    chain = [(k, k + 1) for k in range(20_000)]
+    assert sorted(linking.stars(chain)) == [(k, 0) for k in range(1, 20_001)]
+    assert linking.stars([]) == []
+
+
+def test_near_copies_are_grouped_in_one_round(spark, monkeypatch):
+    looks, look = [], components._fingerprint
+    monkeypatch.setattr(components, "_fingerprint", lambda edges: looks.append(1) or look(edges))
+    # Each text differs from the next in one word, so that links lead from one end to the other.
+    rows = [(k, " ".join(f"{'new' if w < k else 'old'}{w}" for w in range(60)), "a") for k in range(60)]
+    found = near_duplicates.near_duplicates(corpus(spark, rows), words=1, percent=90)
+    assert {r.component_id for r in found.collect()} == {0}
+    # For each of the two graphs: before its first round and after it.
+    assert len(looks) == 4
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(1)
     sources = ["b", "a", None, "é", "tiny", "empty"]

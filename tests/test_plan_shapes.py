@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from geoaudience.operators import components
 from geoaudience.plans import campaigns, delivery, graphs, households, lists, parcels, signals, sketches
 
 
@@ -75,3 +76,11 @@ def test_top_cells_limit_rows_before_the_shuffle(spark, sf0001):
 def test_graph_edges_never_pair_group_members(spark, sf0001):
     df = graphs.ip_device_components(spark.read.parquet(f"{sf0001}/device_signals.parquet"))
     assert "CartesianProduct" not in _plan(df)
+
+
+def test_a_round_of_components_shuffles_edges_few_times(spark):
+    edges = spark.range(10).selectExpr("id + 1 AS u", "id AS v")
+    plan = _plan(components._small_star(components._large_star(edges))).split("\n\n")[0]
+    # Twice for each of the two stars, the first of which both sides of the second read, and once for the result.
+    assert plan.count("Exchange") <= 7
+    assert "Union" not in plan
